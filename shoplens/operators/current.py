@@ -1,9 +1,9 @@
 """Collapsing versioned rows to one current row per key.
 
-The winner of each key is found with a single ``max`` over a struct whose
-leading fields are the ranking columns and whose last field is the whole row.
-Spark compares structs field by field with NULL lowest, which is exactly
-"greatest first, NULL oldest". The aggregate is split into a partial step
+The winner of each key is found with a single ``max_by`` whose ordering key is
+a flat struct: the ranking columns first, then the row's own columns. Spark
+compares structs field by field with NULL lowest, which is exactly "greatest
+first, NULL oldest". The aggregate is split into a partial step
 before the shuffle and a final step after it, so a key with very many
 versions is reduced inside each input partition and never gathers its rows
 in one task. Remaining ties are broken by the row's own columns, so the
@@ -22,14 +22,22 @@ CUSTOMER_RANKING = ("last_login_timestamp", "registration_date", "email")
 PRODUCT_RANKING = ("last_updated", "created_date", "price")
 
 
-def ranking_struct(df: DataFrame, ranking: tuple[str, ...], fewest_nulls: bool = False) -> Column:
+def ranking_key(df: DataFrame, ranking: tuple[str, ...], fewest_nulls: bool = False) -> Column:
+    """A flat struct that orders rows: the ranking columns, optionally the negated NULL
+    count, then every column of the row so that remaining ties break the same way on
+    every run."""
     fields = [F.col(c).alias(f"r{i}") for i, c in enumerate(ranking)]
     if fewest_nulls:
         fields.append((-null_count(df.columns)).alias("r_fewest_nulls"))
-    fields.append(F.struct(*[F.col(c) for c in df.columns]).alias("row"))
+    fields.extend(F.col(c).alias(f"t{i}") for i, c in enumerate(df.columns))
     return F.struct(*fields)
 
 
+def winner(df: DataFrame, ranking: tuple[str, ...], fewest_nulls: bool = False) -> Column:
+    """Aggregate: the whole row (as a struct) with the greatest ranking key."""
+    return F.max_by(F.struct(*[F.col(c) for c in df.columns]), ranking_key(df, ranking, fewest_nulls))
+
+
 def latest_per_key(df: DataFrame, key: str, ranking: tuple[str, ...], fewest_nulls: bool = False) -> DataFrame:
     """One row per non-NULL ``key``: the row greatest by ``ranking`` (NULL lowest).
 
@@ -40,8 +48,8 @@ def latest_per_key(df: DataFrame, key: str, ranking: tuple[str, ...], fewest_nul
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.max(ranking_struct(df, ranking, fewest_nulls)).alias("winner"))
-        .select("winner.row.*")
+        .agg(winner(df, ranking, fewest_nulls).alias("winner"))
+        .select("winner.*")
     )
 
 
