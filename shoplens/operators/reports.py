@@ -215,17 +215,22 @@ def data_quality_metrics(customers: DataFrame, products: DataFrame) -> DataFrame
 
 
 def summary_report(customers: DataFrame, products: DataFrame, as_of: AsOf = None) -> DataFrame:
-    """Headline totals across both tables in one row, from four scalar subqueries.
+    """Headline totals across both tables in one row.
 
-    Catalyst merges the subqueries over the same table, so each table is scanned once.
+    Both tables are tagged and unioned into one narrow relation (one text column),
+    so all four totals come from a single aggregate: one scan of each table and
+    one job, with exact distinct counts per source.
     """
-    spark = customers.sparkSession
-    return spark.range(1).select(
+    from_customers = F.col("from_customers")
+    tagged = customers.select(F.lit(True).alias("from_customers"), F.col("country").alias("value")).unionByName(
+        products.select(F.lit(False).alias("from_customers"), F.col("category").alias("value"))
+    )
+    return tagged.agg(
         F.lit("Summary Report").alias("report_type"),
-        customers.select(F.count(F.lit(1))).scalar().alias("total_customers"),
-        products.select(F.count(F.lit(1))).scalar().alias("total_products"),
-        customers.select(F.count_distinct("country")).scalar().alias("countries_served"),
-        products.select(F.count_distinct("category")).scalar().alias("product_categories"),
+        count_true(from_customers).alias("total_customers"),
+        count_true(~from_customers).alias("total_products"),
+        F.count_distinct(F.when(from_customers, F.col("value"))).alias("countries_served"),
+        F.count_distinct(F.when(~from_customers, F.col("value"))).alias("product_categories"),
         as_of_column(as_of).alias("report_generated_at"),
         F.lit("Analysis completed").alias("status"),
     )
