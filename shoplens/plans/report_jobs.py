@@ -69,22 +69,27 @@ def report_suite_rerun(
     return store.stored_counts()
 
 
+def export_report(spark: SparkSession, store: ReportStore, name: str, run_date: dt.date, folder: str) -> tuple:
+    """Exports one stored report and verifies the export reads back equal as a multiset."""
+    stored = store.read(name, run_date)
+    target = f"{folder.rstrip('/')}/{name}"
+    write_delimited(stored, target)
+    back = read_delimited(spark, target, stored.schema)
+    counts = multiset_reconciliation_counts(stored, back)
+    if counts["missing_rows"] or counts["extra_rows"]:
+        raise ValueError(f"export of {name} for {run_date} does not read back equal: {counts}")
+    return (name, run_date, counts["rows_back"])
+
+
 def export_reports(spark: SparkSession, store: ReportStore, run_date: dt.date, folder: str) -> DataFrame:
     """Exports one run date's stored reports as delimited text, one folder per report.
 
     Each export is read back and compared with the stored report as a multiset;
-    a difference is an error. Returns the data lines exported per report.
+    a difference is an error. The eight exports run concurrently. Returns the
+    data lines exported per report.
     """
-    results = []
-    for name in REPORTS:
-        stored = store.read(name, run_date)
-        target = f"{folder.rstrip('/')}/{name}"
-        write_delimited(stored, target)
-        back = read_delimited(spark, target, stored.schema)
-        counts = multiset_reconciliation_counts(stored, back)
-        if counts["missing_rows"] or counts["extra_rows"]:
-            raise ValueError(f"export of {name} for {run_date} does not read back equal: {counts}")
-        results.append((name, run_date, counts["rows_back"]))
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        results = list(pool.map(lambda name: export_report(spark, store, name, run_date, folder), REPORTS))
     return spark.createDataFrame(results, EXPORT_SCHEMA)
 
 
