@@ -145,13 +145,17 @@ def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: raw.read_raw(spark, folder, name) for name in RAW_SOURCES}
 
 
-def _run_in_scratch(spark: SparkSession, label: str, body):
+def _run_in_scratch(spark: SparkSession, label: str, body, materialize: bool = False):
+    """Runs ``body`` with a warehouse in a fresh folder and a namespace that exists only
+    for the run. A result that reads catalog tables is checkpointed (``materialize``)
+    before the catalog entries are dropped; other results only read files, which stay."""
     root = new_run_folder(spark, label)
     with catalog.scratch_namespace(spark, "analytics", f"{root}/catalog/analytics.db") as namespace:
         quarantine = f"{namespace}_quarantine"
         try:
             result = body(Warehouse(namespace, root), root)
-            result = result.checkpoint(eager=True)
+            if materialize:
+                result = result.checkpoint(eager=True)
         finally:
             if catalog.namespace_exists(spark, quarantine):
                 for name in catalog.list_tables(spark, quarantine):
@@ -177,7 +181,7 @@ def run_catalog_inventory(spark: SparkSession, folder: str) -> DataFrame:
         load_warehouse(spark, _sources(spark, folder), wh)
         return catalog.table_inventory(spark, wh.namespace)
 
-    return _run_in_scratch(spark, "catalog_inventory", body)
+    return _run_in_scratch(spark, "catalog_inventory", body, materialize=True)
 
 
 def _run_ingest(spark: SparkSession, folder: str, raw_name: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Runnable partitioned writes and the pruned read of the orders folder.
 
 Each run writes into a fresh folder under the shared checkpoint folder and
-registers its table in a namespace that exists only for the run; the result
-is checkpointed before the namespace entry is dropped (the files stay).
+registers the table and its partitions in a namespace that exists only for
+the run. The returned rows are read from the written folder, which stays
+after the catalog entry is dropped.
 """
 
 from __future__ import annotations
@@ -20,52 +21,49 @@ from shoplens.sources.partitioned import (
     ORDERS_BY_MONTH_COUNTRY,
     PRODUCTS_BY_CATEGORY_MONTH,
     PartitionSpec,
-    partition_counts,
+    folder_partition_counts,
     read_partitioned,
+    read_partitioned_folder,
     write_partitioned,
 )
 
 
+def month_country_filter(month: dt.date, country: str):
+    return (F.col("order_month") == F.lit(month)) & (F.col("shipping_country") == F.lit(country))
+
+
 def pruned_orders_read(spark: SparkSession, table: str, month: dt.date, country: str) -> DataFrame:
     """Rows of one order month and one shipping country, read from that partition only."""
-    where = (F.col("order_month") == F.lit(month)) & (F.col("shipping_country") == F.lit(country))
-    return read_partitioned(spark, table, ORDERS_BY_MONTH_COUNTRY, where)
+    return read_partitioned(spark, table, ORDERS_BY_MONTH_COUNTRY, month_country_filter(month, country))
 
 
 def _in_scratch(spark: SparkSession, label: str, raw_name: str, folder: str, spec: PartitionSpec, result):
     root = new_run_folder(spark, label)
+    location = f"{root}/{raw_name}"
     with catalog.scratch_namespace(spark, "analytics", f"{root}/catalog/analytics.db") as namespace:
         table = f"{namespace}.{raw_name}_partitioned"
-        write_partitioned(spark, raw.read_raw(spark, folder, raw_name), spec, table, f"{root}/{raw_name}")
-        return result(table).checkpoint(eager=True)
+        write_partitioned(spark, raw.read_raw(spark, folder, raw_name), spec, table, location)
+    return result(location)
+
+
+def _partition_run(spark: SparkSession, folder: str, label: str, raw_name: str, spec: PartitionSpec) -> DataFrame:
+    return _in_scratch(spark, label, raw_name, folder, spec, lambda path: folder_partition_counts(spark, path, spec))
 
 
 def partition_customers(spark: SparkSession, folder: str) -> DataFrame:
-    spec = CUSTOMERS_BY_COUNTRY_MONTH
-    return _in_scratch(
-        spark, "partition_customers", "customers", folder, spec, lambda t: partition_counts(spark, t, spec)
-    )
+    return _partition_run(spark, folder, "partition_customers", "customers", CUSTOMERS_BY_COUNTRY_MONTH)
 
 
 def partition_products(spark: SparkSession, folder: str) -> DataFrame:
-    spec = PRODUCTS_BY_CATEGORY_MONTH
-    return _in_scratch(
-        spark, "partition_products", "products", folder, spec, lambda t: partition_counts(spark, t, spec)
-    )
+    return _partition_run(spark, folder, "partition_products", "products", PRODUCTS_BY_CATEGORY_MONTH)
 
 
 def partition_orders(spark: SparkSession, folder: str) -> DataFrame:
-    spec = ORDERS_BY_MONTH_COUNTRY
-    return _in_scratch(
-        spark, "partition_orders", "shop_orders", folder, spec, lambda t: partition_counts(spark, t, spec)
-    )
+    return _partition_run(spark, folder, "partition_orders", "shop_orders", ORDERS_BY_MONTH_COUNTRY)
 
 
 def partition_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    spec = ORDER_ITEMS_BY_MONTH
-    return _in_scratch(
-        spark, "partition_order_items", "order_items", folder, spec, lambda t: partition_counts(spark, t, spec)
-    )
+    return _partition_run(spark, folder, "partition_order_items", "order_items", ORDER_ITEMS_BY_MONTH)
 
 
 # The month and shipping country read by the runnable pruned read.
@@ -80,7 +78,9 @@ def run_pruned_orders_read(spark: SparkSession, folder: str) -> DataFrame:
         "shop_orders",
         folder,
         ORDERS_BY_MONTH_COUNTRY,
-        lambda t: pruned_orders_read(spark, t, PRUNED_MONTH, PRUNED_COUNTRY),
+        lambda path: read_partitioned_folder(
+            spark, path, ORDERS_BY_MONTH_COUNTRY, month_country_filter(PRUNED_MONTH, PRUNED_COUNTRY)
+        ),
     )
 
 

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.expressions import month_start
 from shoplens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Layout
@@ -90,3 +91,25 @@ def read_partitioned(spark: SparkSession, table: str, spec: PartitionSpec, where
 def partition_counts(spark: SparkSession, table: str, spec: PartitionSpec) -> DataFrame:
     """One row per partition: its key values and row count."""
     return spark.table(table).groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def folder_schema(spec: PartitionSpec) -> T.StructType:
+    """The declared columns followed by the derived month keys."""
+    return T.StructType(spec.layout.struct().fields + [T.StructField(n, T.DateType(), True) for n, _ in spec.derived])
+
+
+def read_partitioned_folder(
+    spark: SparkSession, location: str, spec: PartitionSpec, where: Column | None = None
+) -> DataFrame:
+    """Like :func:`read_partitioned`, straight from the folder: partition values are parsed
+    with the declared types and a filter on the keys still prunes folders."""
+    df = spark.read.schema(folder_schema(spec)).parquet(location)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.layout.columns])
+
+
+def folder_partition_counts(spark: SparkSession, location: str, spec: PartitionSpec) -> DataFrame:
+    """Like :func:`partition_counts`, straight from the folder."""
+    df = spark.read.schema(folder_schema(spec)).parquet(location)
+    return df.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("row_count"))
