@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import asc_nulls_last, count_true, exact_mean, month_start, percentage
+from shoplens.operators.joins import lookup_join
 
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -171,17 +172,21 @@ def monthly_active_buyers(current: DataFrame) -> DataFrame:
 
 
 def orphan_orders(current: DataFrame, customers: DataFrame) -> DataFrame:
-    """Current orders whose customer is NULL or absent from every customers row."""
-    known = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    null_customer = current.where(F.col("customer_id").isNull()).select(
-        "order_id", "customer_id", F.lit("null_customer").alias("reason")
-    )
-    unknown_customer = (
-        current.where(F.col("customer_id").isNotNull())
-        .join(known, "customer_id", "left_anti")
-        .select("order_id", "customer_id", F.lit("unknown_customer").alias("reason"))
-    )
-    return null_customer.unionByName(unknown_customer)
+    """Current orders whose customer is NULL or absent from every customers row.
+
+    The guest account's many orders meet the customer ids through
+    :func:`shoplens.operators.joins.lookup_join`, which keeps hot keys out of
+    the shuffle.
+    """
+    known = (
+        customers.where(F.col("customer_id").isNotNull())
+        .select("customer_id")
+        .distinct()
+        .withColumn("known", F.lit(True))
+    )
+    flagged = lookup_join(current.select("order_id", "customer_id"), known, "customer_id", "left")
+    reason = F.when(F.col("customer_id").isNull(), F.lit("null_customer")).otherwise(F.lit("unknown_customer"))
+    return flagged.where(F.col("known").isNull()).select("order_id", "customer_id", reason.alias("reason"))
 
 
 def order_total_reconciliation(current: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import asc_nulls_last, count_true, mean_of_parts, month_start, percentage
+from shoplens.operators.joins import lookup_join
 
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -36,8 +37,11 @@ def _merge_line_totals():
 
 
 def lines_with_currency(order_items: DataFrame, current: DataFrame) -> DataFrame:
-    """Every order line with the currency of its current order (NULL when there is none)."""
-    return order_items.join(current.select("order_id", "currency"), "order_id", "left")
+    """Every order line with the currency of its current order (NULL when there is none).
+
+    Lines without an order id skip the join; see :func:`shoplens.operators.joins.lookup_join`.
+    """
+    return lookup_join(order_items, current.select("order_id", "currency"), "order_id", "left")
 
 
 def product_sales_summary(order_items: DataFrame, current: DataFrame) -> DataFrame:
@@ -182,9 +186,10 @@ def discount_by_category(order_items: DataFrame, product_view: DataFrame) -> Dat
 def orphan_order_items(order_items: DataFrame, shop_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines whose order or product is NULL or absent, with one flag for each.
 
-    Each reference table is reduced to its set of distinct ids first. Adaptive
-    execution broadcasts an id set only when its measured size is small, and
-    otherwise splits the skewed shuffle partition of a hot product.
+    Each reference table is reduced to its set of distinct ids first. Lines meet
+    those id sets through :func:`shoplens.operators.joins.lookup_join`, so the
+    bestseller's lines are joined against a broadcast of its own id instead of
+    all landing in one shuffle partition, and lines with NULL ids skip the join.
     """
     order_ids = (
         shop_orders.where(F.col("order_id").isNotNull())
@@ -198,10 +203,10 @@ def orphan_order_items(order_items: DataFrame, shop_orders: DataFrame, products:
         .distinct()
         .withColumn("has_product", F.lit(True))
     )
+    lines = order_items.select("order_item_id", "order_id", "product_id")
+    with_orders = lookup_join(lines, order_ids, "order_id", "left")
     flagged = (
-        order_items.select("order_item_id", "order_id", "product_id")
-        .join(order_ids, "order_id", "left")
-        .join(product_ids, "product_id", "left")
+        lookup_join(with_orders, product_ids, "product_id", "left")
         .select(
             "order_item_id",
             "order_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import duckdb
@@ -13,7 +14,12 @@ RAW_TABLES = ("customers", "products", "shop_orders", "order_items", "smoke_rows
 def duck_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for table in RAW_TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+        path = f"{folder}/{table}.parquet"
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
