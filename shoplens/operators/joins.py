@@ -1,20 +1,22 @@
 """Joining a large table to a lookup keyed by a column that may have hot values.
 
 One key of the large side may hold a third of all rows (a guest account's
-orders, a bestseller's order lines), and a shuffle join sends all of a key's
-rows to one task. :func:`lookup_join` therefore splits the large side:
+orders, a bestseller's order lines, or simply NULL), and a shuffle join sends
+all of a key's rows to one task. :func:`lookup_join` salts such keys:
 
-* keys holding at least ``1 / max_hot_keys`` of the rows are *hot*. There are
-  at most ``max_hot_keys`` of them, so the hot keys, and the lookup rows for
-  them (the lookup has one row per key), have a proven size bound and are
-  broadcast: hot rows are joined where they are, without a shuffle;
-* every other key holds fewer rows than that share and goes through the
-  ordinary shuffle join, where adaptive execution may still broadcast the
-  lookup if it turns out small;
-* rows with a NULL key can match nothing, so they bypass the join.
+* keys (NULL included) holding at least ``1 / max_hot_keys`` of the rows and at
+  least ``min_rows`` rows are *hot*. There are at most ``max_hot_keys + 1`` of
+  them, so the list is small by construction; it is computed first, with one
+  aggregate over the key column that is reduced before its shuffle;
+* each hot key gets ``ceil(rows / rows_per_task)`` salts (at most
+  ``max_salts``). Its rows on the large side take a salt from a hash of the
+  whole row, so a row always lands in the same task, also when a task is re-run
+  after an executor is lost; its single lookup row is copied once per salt, so
+  the lookup grows by at most the number of hot salts;
+* all other rows keep salt 0, and the join is one shuffle join on (key, salt).
 
-Finding the hot keys is one extra aggregate over the key column, reduced
-before its shuffle.
+When no key is hot the plain join runs unchanged, and adaptive execution may
+still broadcast a lookup whose measured size turns out small.
 """
 
 from __future__ import annotations
@@ -22,19 +24,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the large side's rows...
+# A key is hot when it holds at least 1 / MAX_HOT_KEYS of the large side's rows
+# and at least MIN_HOT_ROWS rows; smaller keys never hurt a task.
 MAX_HOT_KEYS = 10_000
-# ...and at least this many rows; smaller keys never hurt a task.
 MIN_HOT_ROWS = 100_000
+# Rows of one hot key handled by one task, and the most salts one key gets.
+ROWS_PER_TASK = 1_000_000
+MAX_SALTS = 512
 
+SALT = "_salt"
+SALTS = "_salts"
 
-def hot_keys(df: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
-    """Non-NULL keys of ``df`` holding at least ``1 / max_hot_keys`` of its rows and
-    at least ``min_rows`` rows; never more than ``max_hot_keys`` keys."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = df.select(F.count(F.lit(1))).scalar()
+
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    min_rows: int = MIN_HOT_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
+    max_salts: int = MAX_SALTS,
+) -> DataFrame:
+    """Keys of ``df`` (NULL included) holding at least ``1 / max_hot_keys`` of its rows
+    and at least ``min_rows`` rows, with their number of salts. At most
+    ``max_hot_keys + 1`` rows."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.select(F.sum("rows")).scalar()
     threshold = F.greatest(F.ceil(total / F.lit(max_hot_keys)), F.lit(min_rows))
-    return counts.where(F.col("rows") >= threshold).select(key)
+    salts = F.least(F.ceil(F.col("rows") / F.lit(rows_per_task)), F.lit(max_salts)).cast("int")
+    return counts.where(F.col("rows") >= threshold).select(key, F.greatest(salts, F.lit(1)).alias(SALTS))
 
 
 def lookup_join(
@@ -44,6 +61,8 @@ def lookup_join(
     how: str = "left",
     max_hot_keys: int = MAX_HOT_KEYS,
     min_rows: int = MIN_HOT_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
+    max_salts: int = MAX_SALTS,
 ) -> DataFrame:
     """``large.join(lookup, key, how)`` for a ``lookup`` with at most one row per key.
 
@@ -52,18 +71,19 @@ def lookup_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    hot = F.broadcast(hot_keys(large, key, max_hot_keys, min_rows))
-    keyed = large.where(F.col(key).isNotNull())
-    hot_rows = keyed.join(hot, key, "left_semi")
-    cold_rows = keyed.join(hot, key, "left_anti")
-    hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
-    joined = hot_rows.join(hot_lookup, key, how).unionByName(cold_rows.join(lookup, key, how))
-    if how in ("inner", "left_semi"):
-        return joined
-    nulls = large.where(F.col(key).isNull())
-    if how == "left":
-        types = dict(lookup.dtypes)
-        nulls = nulls.select(
-            *[F.col(c) if c in large.columns else F.lit(None).cast(types[c]).alias(c) for c in joined.columns]
-        )
-    return joined.unionByName(nulls.select(*joined.columns))
+    spark = large.sparkSession
+    found = hot_keys(large, key, max_hot_keys, min_rows, rows_per_task, max_salts).collect()
+    if not found:
+        return large.join(lookup, key, how)
+    key_type = dict(large.dtypes)[key]
+    null_salts = next((r[SALTS] for r in found if r[key] is None), 1)
+    hot = F.broadcast(
+        spark.createDataFrame([(r[key], r[SALTS]) for r in found if r[key] is not None], f"{key} {key_type}, {SALTS} int")
+    )
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    salts = F.when(F.col(key).isNull(), F.lit(null_salts)).otherwise(F.coalesce(F.col(SALTS), F.lit(1)))
+    salted = large.join(hot, key, "left").withColumn(SALT, F.pmod(row_hash, salts.cast("long")).cast("int"))
+    copies = F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1)
+    spread = lookup.join(hot, key, "left").withColumn(SALT, F.explode(copies))
+    joined = salted.drop(SALTS).join(spread.drop(SALTS), [key, SALT], how)
+    return joined.drop(SALT)
