@@ -6,7 +6,9 @@ customer and product) before they meet the product or customer dimension: the
 partial aggregate runs before the shuffle, so a hot product shrinks to one row
 per input partition, and the dimension joins see at most one row per key and
 group. Lines take their currency and status from the current state of their
-order (see :func:`shoplens.operators.current.orders_latest_state`).
+order (see :func:`shoplens.operators.current.orders_latest_state`) through
+:func:`shoplens.operators.joins.lookup_join`, which salts any hot order id and
+keeps lines without an order id from piling up in one task.
 """
 
 from __future__ import annotations
@@ -84,8 +86,11 @@ def segment_category_sales(
     dimension join, then to one row per (segment, category, currency, customer)
     so that buyers are a plain count.
     """
-    lines = order_items.where(F.col("product_id").isNotNull()).join(
-        current.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "currency"), "order_id"
+    lines = lookup_join(
+        order_items.where(F.col("product_id").isNotNull()),
+        current.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "currency"),
+        "order_id",
+        "inner",
     )
     per_pair = lines.groupBy("customer_id", "product_id", "currency").agg(*_line_totals())
     joined = per_pair.join(customer_view.select("customer_id", "customer_segment"), "customer_id").join(
@@ -136,8 +141,11 @@ CANCELLED = "cancelled"
 
 def return_rate_by_category(order_items: DataFrame, current: DataFrame, product_view: DataFrame) -> DataFrame:
     """Share of lines whose current order status is exactly 'returned', per category."""
-    lines = order_items.where(F.col("product_id").isNotNull()).join(
-        current.select("order_id", "order_status"), "order_id"
+    lines = lookup_join(
+        order_items.where(F.col("product_id").isNotNull()),
+        current.select("order_id", "order_status"),
+        "order_id",
+        "inner",
     )
     per_product = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
