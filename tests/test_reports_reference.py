@@ -35,3 +35,14 @@ def test_monthly_trends_order_and_null_months(spark, odd_dir):
     assert non_null == sorted(non_null)
     assert months[: len(non_null)] == non_null, "NULL months come last"
     assert sum(1 for m in months if m is None) <= 2
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["brand_inventory", "stale_inventory"])
+def test_inventory_matches_reference(spark, folder_name, name):
+    from shoplens.plans import inventory as inventory_plans
+    from tests.conftest import data_root
+
+    query = getattr(inventory_plans, name)
+    sql = getattr(inventory_plans, f"{name.upper()}_SQL")
+    compare(spark, f"{data_root()}/{folder_name}", query, sql, ordered=True)
