@@ -92,17 +92,15 @@ def customer_order_summary(current: DataFrame) -> DataFrame:
     )
 
 
-def _per_customer(current: DataFrame, *keys, **aggs) -> DataFrame:
-    return current.where(F.col("customer_id").isNotNull()).groupBy("customer_id", *keys).agg(*aggs.values())
+def _per_customer(current: DataFrame, keys: tuple[str, ...], *aggs) -> DataFrame:
+    """Current orders with a customer, reduced to one row per (customer_id, *keys)."""
+    return current.where(F.col("customer_id").isNotNull()).groupBy("customer_id", *keys).agg(*aggs)
 
 
 def segment_revenue(current: DataFrame, customer_view: DataFrame) -> DataFrame:
     """Orders, buyers and revenue per (customer segment, customer country, order currency)."""
     per_customer = _per_customer(
-        current,
-        "currency",
-        n=F.count(F.lit(1)).alias("n"),
-        revenue=F.sum("total_amount").alias("revenue"),
+        current, ("currency",), F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("revenue")
     )
     joined = per_customer.join(customer_view.select("customer_id", "customer_segment", "country"), "customer_id")
     return (
@@ -118,7 +116,7 @@ def segment_revenue(current: DataFrame, customer_view: DataFrame) -> DataFrame:
 
 def repeat_customer_rate(current: DataFrame, customer_view: DataFrame) -> DataFrame:
     """Share of buying customers with two or more current orders, per segment."""
-    per_customer = _per_customer(current, n=F.count(F.lit(1)).alias("n"))
+    per_customer = _per_customer(current, (), F.count(F.lit(1)).alias("n"))
     joined = per_customer.join(customer_view.select("customer_id", "customer_segment"), "customer_id")
     return (
         joined.groupBy("customer_segment")
@@ -134,9 +132,7 @@ def repeat_customer_rate(current: DataFrame, customer_view: DataFrame) -> DataFr
 def registration_cohort_orders(current: DataFrame, customer_view: DataFrame) -> DataFrame:
     """Orders and buyers per (registration-month cohort, order month)."""
     per_customer = _per_customer(
-        current.withColumn("order_month", month_start("order_date")),
-        "order_month",
-        n=F.count(F.lit(1)).alias("n"),
+        current.withColumn("order_month", month_start("order_date")), ("order_month",), F.count(F.lit(1)).alias("n")
     )
     cohorts = customer_view.select("customer_id", month_start("registration_date").alias("cohort_month"))
     return (
