@@ -176,3 +176,18 @@ def test_merge_is_restartable_and_batching_free(spark, sf001, scratch):
     other = merging.merge_order_updates(spark, [(0, feed)], f"{scratch}/one_batch")
     counts = multiset_reconciliation_counts(expected, other)
     assert counts["missing_rows"] == 0 and counts["extra_rows"] == 0
+
+
+def test_arrival_batches_are_consecutive_slices(spark):
+    df = spark.createDataFrame([(i,) for i in range(1000)], "pos long").repartition(1).coalesce(1)
+    spread = spark.createDataFrame([(i,) for i in range(1000)], "pos long")
+    for frame in (df, spread):
+        cut = merging.arrival_batches(frame, 4).collect()
+        by_batch: dict[int, list[int]] = {}
+        for r in cut:
+            by_batch.setdefault(r.batch, []).append(r.pos)
+        assert sorted(by_batch) == [0, 1, 2, 3]
+        assert sum(len(v) for v in by_batch.values()) == 1000
+        ranges = [(min(v), max(v)) for _, v in sorted(by_batch.items())]
+        assert all(hi < lo for (_, hi), (lo, _) in zip(ranges, ranges[1:])), ranges
+        assert all(max(v) - min(v) + 1 == len(v) for v in by_batch.values())
