@@ -95,7 +95,7 @@ def duplicate_ids(
 def approx_summary_counts(customers: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct countries, categories, customers and products in one row (HyperLogLog++)."""
     spark = customers.sparkSession
-    return spark.range(1).select(
+    return spark.range(1, numPartitions=1).select(
         customers.select(F.approx_count_distinct("country", rsd)).scalar().alias("countries"),
         products.select(F.approx_count_distinct("category", rsd)).scalar().alias("categories"),
         customers.select(F.approx_count_distinct("customer_id", rsd)).scalar().alias("customers"),
