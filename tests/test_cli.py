@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from shoplens.__main__ import COMMANDS, main
 from shoplens.plans import reports
+from tests.oracle import assert_same_rows
 
 
 def test_cli_writes_a_query_result(spark, sf0001, scratch):
@@ -12,7 +13,7 @@ def test_cli_writes_a_query_result(spark, sf0001, scratch):
     written = spark.read.parquet(out)
     expected = reports.customer_segmentation(spark, sf0001)
     assert written.columns == expected.columns
-    assert sorted(written.collect()) == sorted(expected.collect())
+    assert_same_rows(written.collect(), expected.collect())
 
 
 def test_cli_knows_every_folder_query():
