@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from shoplens.plans import inventory, loading, merging, orders, partitions, report_jobs, reports
+from shoplens.plans import inventory, loading, merging, order_analytics, orders, partitions, report_jobs, reports
 from shoplens.session import build_session
 
 COMMANDS = {
@@ -70,6 +70,7 @@ COMMANDS = {
     "partition_order_items": partitions.partition_order_items,
     "pruned_orders_read": partitions.run_pruned_orders_read,
     "merge_order_updates": merging.run_merge_order_updates,
+    "order_analytics_suite": order_analytics.run_order_analytics_suite,
 }
 
 

@@ -39,3 +39,33 @@ def test_runs_leave_no_catalog_entries(spark, sf0001):
     loading.run_load_warehouse(spark, sf0001).collect()
     partitions.partition_order_items(spark, sf0001).collect()
     assert {d.name for d in spark.catalog.listDatabases()} == before
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_order_analytics_suite_matches_reference(spark, folder_name):
+    from shoplens.plans import order_analytics
+
+    compare(
+        spark,
+        f"{data_root()}/{folder_name}",
+        order_analytics.run_order_analytics_suite,
+        order_analytics.ORDER_ANALYTICS_SUITE_SQL,
+    )
+
+
+def test_order_analytics_suite_stores_exact_results(spark, sf001, scratch):
+    from shoplens.plans import order_analytics
+    from shoplens.sources import raw
+    from tests.oracle import assert_same_rows, duck_rows
+
+    order_analytics.order_analytics_suite(
+        spark,
+        raw.customers(spark, sf001),
+        raw.products(spark, sf001),
+        raw.shop_orders(spark, sf001),
+        raw.order_items(spark, sf001),
+        f"{scratch}/suite",
+    ).collect()
+    for name in ("segment_category_sales", "orphan_orders", "monthly_active_buyers"):
+        stored = spark.read.parquet(f"{scratch}/suite/{name}").collect()
+        assert_same_rows(stored, duck_rows(sf001, getattr(orders, f"{name.upper()}_SQL")))
