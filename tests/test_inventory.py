@@ -19,6 +19,7 @@ def product(pid, available, stock, price="2.00"):
 
 
 def line(pid, created):
+    # A made-up order line of product ``pid`` created at ``created``.
     return (1, 1, pid, 1, Decimal("2.00"), Decimal("2.00"), None, created)
 
 
