@@ -13,6 +13,8 @@ row per input partition), and only those per-customer rows are joined.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -234,3 +236,32 @@ def approx_order_amount_quantiles(current: DataFrame, accuracy: int = 10000) ->
             F.col("q")[1].cast("decimal(10,2)").alias("p90"),
         )
     )
+
+
+def order_line_gap(current: DataFrame, order_items: DataFrame, tolerance: str = "0.01") -> DataFrame:
+    """Per (order month, current status): orders whose total and line total are both known,
+    how many differ by more than ``tolerance``, and the sum and largest size of those gaps.
+
+    Lines are summed per order before the join, as in :func:`order_total_reconciliation`.
+    """
+    lines = (
+        order_items.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum("total_price").alias("items_total"))
+    )
+    orders_now = current.select("order_id", "total_amount", month_start("order_date").alias("month"), "order_status")
+    gap = (F.col("total_amount") - F.col("items_total")).cast(MONEY_TOTAL)
+    off = F.abs(F.col("gap")) > F.lit(Decimal(tolerance))
+    return (
+        orders_now.join(lines, "order_id")
+        .withColumn("gap", gap)
+        .where(F.col("gap").isNotNull())
+        .groupBy("month", "order_status")
+        .agg(
+            F.count(F.lit(1)).alias("orders_checked"),
+            count_true(off).alias("orders_with_gap"),
+            F.sum(F.when(off, F.col("gap"))).cast(MONEY_TOTAL).alias("total_gap"),
+            F.max(F.when(off, F.abs(F.col("gap")))).cast(MONEY_TOTAL).alias("largest_gap"),
+        )
+        .orderBy(*asc_nulls_last("month", "order_status"))
+    )

@@ -149,6 +149,10 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     return orders.payment_method_mix(_current(spark, folder))
 
 
+def order_line_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.order_line_gap(_current(spark, folder), raw.order_items(spark, folder))
+
+
 def approx_summary_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_summary_counts(raw.customers(spark, folder), raw.products(spark, folder))
 
@@ -414,3 +418,17 @@ SELECT product_id, {month_sql("created_at")} AS month, count(*) AS lines,
 FROM order_items
 GROUP BY 1, 2
 """
+
+ORDER_LINE_GAP_SQL = f"""
+WITH r AS ({ORDER_TOTAL_RECONCILIATION_SQL}),
+{latest_orders_cte()}
+SELECT {month_sql("o.order_date")} AS month, o.order_status,
+       count(*) AS orders_checked,
+       count(*) FILTER (WHERE abs(r.difference) > 0.01) AS orders_with_gap,
+       CAST(sum(r.difference) FILTER (WHERE abs(r.difference) > 0.01) AS DECIMAL(38,2)) AS total_gap,
+       CAST(max(abs(r.difference)) FILTER (WHERE abs(r.difference) > 0.01) AS DECIMAL(38,2)) AS largest_gap
+FROM r JOIN current_orders o ON r.order_id = o.order_id
+WHERE r.difference IS NOT NULL
+GROUP BY 1, 2
+ORDER BY 1 NULLS LAST, 2 NULLS LAST
+"""

@@ -34,6 +34,7 @@ CASES = [
     ("top_products_by_units", True),
     ("monthly_active_buyers", True),
     ("product_monthly_units", False),
+    ("order_line_gap", True),
 ]
 
 
