@@ -150,17 +150,11 @@ def _run_in_scratch(spark: SparkSession, label: str, body, materialize: bool = F
     for the run. A result that reads catalog tables is checkpointed (``materialize``)
     before the catalog entries are dropped; other results only read files, which stay."""
     root = new_run_folder(spark, label)
-    with catalog.scratch_namespace(spark, "analytics", f"{root}/catalog/analytics.db") as namespace:
-        quarantine = f"{namespace}_quarantine"
-        try:
-            result = body(Warehouse(namespace, root), root)
-            if materialize:
-                result = result.checkpoint(eager=True)
-        finally:
-            if catalog.namespace_exists(spark, quarantine):
-                for name in catalog.list_tables(spark, quarantine):
-                    spark.sql(f"DROP TABLE IF EXISTS {catalog.quote(quarantine + '.' + name)}")
-                spark.sql(f"DROP NAMESPACE IF EXISTS {catalog.quote(quarantine)}")
+    location = f"{root}/catalog/analytics.db"
+    with catalog.scratch_namespace(spark, "analytics", location, companions=("_quarantine",)) as namespace:
+        result = body(Warehouse(namespace, root), root)
+        if materialize:
+            result = result.checkpoint(eager=True)
     return result
 
 

@@ -113,28 +113,43 @@ def table_inventory(spark: SparkSession, namespace: str) -> DataFrame:
     return result
 
 
-def free_namespace_name(spark: SparkSession, base: str) -> str:
-    """``base`` if no such namespace exists, else the first free ``base_<n>``."""
-    if not namespace_exists(spark, base):
+def free_namespace_name(spark: SparkSession, base: str, companions: tuple[str, ...] = ()) -> str:
+    """``base`` if neither it nor ``base + suffix`` for any companion suffix exists,
+    else the first such free ``base_<n>``."""
+
+    def free(name: str) -> bool:
+        return not any(namespace_exists(spark, name + suffix) for suffix in ("", *companions))
+
+    if free(base):
         return base
     n = 2
-    while namespace_exists(spark, f"{base}_{n}"):
+    while not free(f"{base}_{n}"):
         n += 1
     return f"{base}_{n}"
 
 
+def drop_namespace(spark: SparkSession, name: str) -> None:
+    """Drops a namespace and its table entries; external table data stays."""
+    if namespace_exists(spark, name):
+        for table in list_tables(spark, name):
+            spark.sql(f"DROP TABLE IF EXISTS {quote(name + '.' + table)}")
+        spark.sql(f"DROP NAMESPACE IF EXISTS {quote(name)}")
+
+
 @contextmanager
-def scratch_namespace(spark: SparkSession, base: str, location: str) -> Iterator[str]:
+def scratch_namespace(
+    spark: SparkSession, base: str, location: str, companions: tuple[str, ...] = ()
+) -> Iterator[str]:
     """A namespace that exists only for the duration of one run.
 
-    It takes the name ``base`` when that is free. On exit it is dropped with its
-    table entries; table data lives outside the namespace folder and stays.
+    It takes the name ``base`` when that, and ``base + suffix`` for each companion
+    suffix, are free. On exit the namespace and any companions the run created are
+    dropped with their table entries; table data lives outside their folders and stays.
     """
-    name = free_namespace_name(spark, base)
+    name = free_namespace_name(spark, base, companions)
     create_namespace(spark, name, location)
     try:
         yield name
     finally:
-        for table in list_tables(spark, name):
-            spark.sql(f"DROP TABLE IF EXISTS {quote(name + '.' + table)}")
-        spark.sql(f"DROP NAMESPACE IF EXISTS {quote(name)}")
+        for suffix in (*companions, ""):
+            drop_namespace(spark, name + suffix)
