@@ -26,6 +26,7 @@ def spark():
         .appName("shoplens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="shoplens-warehouse-"))
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
