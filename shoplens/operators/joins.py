@@ -9,8 +9,9 @@ all of a key's rows to one task. :func:`lookup_join` salts such keys:
   them, so the list is small by construction; it is computed first, with one
   aggregate over the key column that is reduced before its shuffle;
 * each hot key gets ``ceil(rows / rows_per_task)`` salts (at most
-  ``max_salts``). Its rows on the large side take a salt from a hash of the
-  whole row, so a row always lands in the same task, also when a task is re-run
+  ``max_salts``), so a key with a third of a very large table is spread over as
+  many tasks as its size needs. Its rows on the large side take a salt from a
+  hash of the whole row, so a row always lands in the same task, also when a task is re-run
   after an executor is lost; its single lookup row is copied once per salt, so
   the lookup grows by at most the number of hot salts;
 * all other rows keep salt 0, and the join is one shuffle join on (key, salt).
@@ -28,9 +29,12 @@ from pyspark.sql import functions as F
 # and at least MIN_HOT_ROWS rows; smaller keys never hurt a task.
 MAX_HOT_KEYS = 10_000
 MIN_HOT_ROWS = 100_000
-# Rows of one hot key handled by one task, and the most salts one key gets.
+# Rows of one hot key handled by one task, and the most salts one key gets. A key
+# gets ceil(rows / ROWS_PER_TASK) salts, so all hot keys together get at most
+# total rows / ROWS_PER_TASK + MAX_HOT_KEYS salts: the lookup rows copied for them
+# never outnumber the tasks the large side needs anyway.
 ROWS_PER_TASK = 1_000_000
-MAX_SALTS = 512
+MAX_SALTS = 100_000
 
 SALT = "_salt"
 SALTS = "_salts"
