@@ -83,6 +83,10 @@ def test_load_appends_and_overwrite_is_rerun_safe(spark, sf0001, scratch):
     assert counts["missing_rows"] == 0 and counts["extra_rows"] == 0
     quarantined = spark.table(wh.quarantine_table("customers")).count()
     assert quarantined == replaced["customers"].rows_quarantined
+    _, rejected = loading.split_by_width(sources["customers"], CUSTOMERS)
+    stored_rejects = spark.table(wh.quarantine_table("customers")).select(*CUSTOMERS.names)
+    counts = multiset_reconciliation_counts(rejected, stored_rejects)
+    assert counts["missing_rows"] == 0 and counts["extra_rows"] == 0, "quarantine holds exactly the too-long rows"
     assert catalog.list_tables(spark, "ltest_ns") == ["customers", "order_items", "orders", "products"]
 
 
