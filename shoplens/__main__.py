@@ -50,6 +50,7 @@ COMMANDS = {
     "monthly_active_buyers": orders.monthly_active_buyers,
     "product_monthly_units": orders.product_monthly_units,
     "order_line_gap": orders.order_line_gap,
+    "customer_lifetime_value": orders.customer_lifetime_value,
     "approx_summary_counts": orders.approx_summary_counts,
     "approx_monthly_buyers": orders.approx_monthly_buyers,
     "approx_order_amount_quantiles": orders.approx_order_amount_quantiles,

@@ -265,3 +265,33 @@ def order_line_gap(current: DataFrame, order_items: DataFrame, tolerance: str =
         )
         .orderBy(*asc_nulls_last("month", "order_status"))
     )
+
+
+def customer_lifetime_value(current: DataFrame, customer_view: DataFrame) -> DataFrame:
+    """Per known customer and order currency: registration cohort, current orders, revenue,
+    first and last order dates, and days from registration to the first order.
+
+    Orders are reduced to one row per (customer, currency) before the join with the
+    customer view, so the guest account's orders never gather in one task.
+    """
+    per_customer = _per_customer(
+        current,
+        ("currency",),
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("total_amount").cast(MONEY_TOTAL).alias("revenue"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    customers = customer_view.select(
+        "customer_id", "registration_date", month_start("registration_date").alias("cohort_month")
+    )
+    return per_customer.join(customers, "customer_id").select(
+        "customer_id",
+        "currency",
+        "cohort_month",
+        "order_count",
+        "revenue",
+        "first_order_date",
+        "last_order_date",
+        F.datediff("first_order_date", "registration_date").alias("days_to_first_order"),
+    )

@@ -153,6 +153,10 @@ def order_line_gap(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_line_gap(_current(spark, folder), raw.order_items(spark, folder))
 
 
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.customer_lifetime_value(_current(spark, folder), _customer_view(spark, folder))
+
+
 def approx_summary_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_summary_counts(raw.customers(spark, folder), raw.products(spark, folder))
 
@@ -432,3 +436,18 @@ WHERE r.difference IS NOT NULL
 GROUP BY 1, 2
 ORDER BY 1 NULLS LAST, 2 NULLS LAST
 """
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH {_CURRENT}, {_CUSTOMER_VIEW},
+per AS (
+  SELECT customer_id, currency, count(*) AS order_count,
+         CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue,
+         min(order_date) AS first_order_date, max(order_date) AS last_order_date
+  FROM current_orders WHERE customer_id IS NOT NULL
+  GROUP BY customer_id, currency
+)
+SELECT p.customer_id, p.currency, {month_sql("v.registration_date")} AS cohort_month, p.order_count, p.revenue,
+       p.first_order_date, p.last_order_date,
+       CAST(date_diff('day', v.registration_date, p.first_order_date) AS INTEGER) AS days_to_first_order
+FROM per p JOIN customer_view v ON p.customer_id = v.customer_id
+"""

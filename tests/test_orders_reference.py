@@ -35,6 +35,7 @@ CASES = [
     ("monthly_active_buyers", True),
     ("product_monthly_units", False),
     ("order_line_gap", True),
+    ("customer_lifetime_value", False),
 ]
 
 
