@@ -98,6 +98,8 @@ NAMES = [
     "top_products_by_units",
     "product_monthly_units",
     "order_total_reconciliation",
+    "order_line_gap",
+    "customer_lifetime_value",
     "duplicate_ids",
 ]
 
