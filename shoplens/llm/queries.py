@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     byte_pairs,
     digest_index,
+    line_runs,
     packing,
     rule_ledger,
     site_quality,
@@ -69,6 +70,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the line runs of 50 words or more that an earlier one has."""
+    return line_runs.remove_repeated_runs(documents(spark, folder))
+
+
 def stored_token_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids as ORC files and locate every document in them."""
     target = new_run_folder(spark, "token-files")
