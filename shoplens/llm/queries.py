@@ -9,6 +9,7 @@ from shoplens.llm import (
     byte_pairs,
     digest_index,
     line_runs,
+    near_duplicates,
     packing,
     rule_ledger,
     site_quality,
@@ -85,3 +86,8 @@ def stored_token_positions(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-pair ids and of the bytes they decode to."""
     return byte_pairs.round_trip_digests(documents(spark, folder), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by shared five-word shingles, directly or through others."""
+    return near_duplicates.near_duplicates(documents(spark, folder))
