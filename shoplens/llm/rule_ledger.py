@@ -116,10 +116,10 @@ def measured(docs: DataFrame) -> DataFrame:
         "ledger_starts",
         lambda start, i: F.least(F.lit(WINDOW), F.coalesce(F.get("ledger_starts", i + 1) - start, F.lit(WINDOW))),
     )
-    rows = rows.withColumn(
-        "n_repeat_words",
-        F.coalesce(F.aggregate(added, F.lit(0).cast("bigint"), lambda total, x: total + x), F.lit(0).cast("bigint")),
-    ).drop("ledger_starts")
+    covered = F.coalesce(F.aggregate(added, F.lit(0).cast("bigint"), lambda total, x: total + x), F.lit(0).cast("bigint"))
+    # The condition always holds. It keeps a filter on the result above these steps: pushed below
+    # them it would work the sorted windows out anew for every window.
+    rows = rows.withColumn("n_repeat_words", F.when(F.spark_partition_id() >= 0, covered)).drop("ledger_starts")
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(0).cast("bigint") for i, rule in enumerate(RULES.values())]
     return rows.withColumn("failures", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
