@@ -45,7 +45,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     lines = stored(lines, "lines")
     repeats = lines.groupBy("digest").count().where("count > 1").select("digest")
-    return stored(lines.join(_ranked(repeats, "digest"), "digest").drop("digest"), "repeated-lines")
+    return stored(lines.join(_ranked(repeats, "digest"), "digest").drop("digest").distinct(), "repeated-lines")
 
 
 def _ranked(rows: DataFrame, *columns: str) -> DataFrame:
@@ -119,7 +119,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     One row per row of ``docs`` (doc_id, text). Rows with equal doc_id and text are one
     document and get the same result. A NULL text stays NULL with no lines.
     """
-    positions = repeated_lines(docs.select("doc_id", "text").distinct().where("text is not null"))
+    positions = repeated_lines(docs.where("text is not null"))
     numbers = positions.select("doc_id", "text_key", "line", "number")
     runs = repeated_runs(positions, min_words)
     covered = runs.select("doc_id", "text_key", F.explode(F.sequence("line", F.col("line") + F.col("depth") - 1)).alias("line"))
@@ -145,5 +145,6 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
             yield result
 
     matching = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_key"))
-    joined = docs.select("doc_id", "text").join(gone, matching, "left").select("doc_id", "text", "gone")
+    # The changed documents grow with the corpus, so they are never broadcast.
+    joined = docs.select("doc_id", "text").join(gone.hint("merge"), matching, "left").select("doc_id", "text", "gone")
     return joined.mapInPandas(rewrite, "doc_id bigint, text string, n_lines int, removed_lines int")
