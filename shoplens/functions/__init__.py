@@ -1,33 +1 @@
 """Reusable column expressions."""
-
-from shoplens.functions.expressions import (
-    as_of_column,
-    asc_nulls_last,
-    count_true,
-    exact_mean,
-    is_missing,
-    lacks,
-    mean_of_parts,
-    month_start,
-    null_count,
-    percentage,
-    rounded_ratio,
-    too_long,
-    trimmed_length,
-)
-
-__all__ = [
-    "as_of_column",
-    "asc_nulls_last",
-    "count_true",
-    "exact_mean",
-    "is_missing",
-    "lacks",
-    "mean_of_parts",
-    "month_start",
-    "null_count",
-    "percentage",
-    "rounded_ratio",
-    "too_long",
-    "trimmed_length",
-]

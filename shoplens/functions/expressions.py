@@ -101,12 +101,20 @@ def null_count(cols: list[str]) -> Column:
 
 
 def as_of_column(as_of: dt.datetime | str | None) -> Column:
-    """The run instant as a TIMESTAMP column; ``None`` means now, fixed once per query."""
+    """The run instant as a TIMESTAMP column; ``None`` means now, fixed once per query.
+
+    Text and times without a zone are read in the session's time zone.
+    """
     if as_of is None:
         return F.current_timestamp()
-    if isinstance(as_of, str):
-        return F.to_timestamp(F.lit(as_of))
-    return F.lit(as_of).cast("timestamp")
+    return F.to_timestamp(F.lit(as_of if isinstance(as_of, str) else as_of.isoformat(sep=" ")))
+
+
+def as_of_wall_clock(as_of: dt.datetime | str | None) -> Column:
+    """The run instant as a TIMESTAMP_NTZ column, to compare with times that have no zone."""
+    if as_of is None:
+        return F.localtimestamp()
+    return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
 def asc_nulls_last(*names: str) -> list[Column]:

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import as_of_column, asc_nulls_last, count_true, exact_mean
+from shoplens.functions.expressions import as_of_wall_clock, asc_nulls_last, count_true, exact_mean
 
 
 def brand_inventory(products: DataFrame) -> DataFrame:
@@ -36,13 +36,13 @@ def stale_inventory(
     Lines are reduced to one row per product before the join, so a bestseller's
     lines never gather in one task.
     """
-    cutoff = as_of_column(as_of)
+    cutoff = as_of_wall_clock(as_of)
     last_sold = (
-        order_items.where(F.col("product_id").isNotNull() & (F.col("created_at") < cutoff.cast("timestamp_ntz")))
+        order_items.where(F.col("product_id").isNotNull() & (F.col("created_at") < cutoff))
         .groupBy("product_id")
         .agg(F.max("created_at").alias("last_sold_at"))
     )
-    window_start = (cutoff - F.make_interval(days=F.lit(days))).cast("timestamp_ntz")
+    window_start = cutoff - F.make_interval(days=F.lit(days))
     stocked = product_view.where(F.col("is_available") & (F.col("stock_quantity") > 0)).select(
         "product_id", "category", "brand", "stock_quantity", "price"
     )

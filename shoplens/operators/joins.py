@@ -1,23 +1,13 @@
 """Joining a large table to a lookup keyed by a column that may have hot values.
 
-One key of the large side may hold a third of all rows (a guest account's
-orders, a bestseller's order lines, or simply NULL), and a shuffle join sends
-all of a key's rows to one task. :func:`lookup_join` salts such keys:
-
-* keys (NULL included) holding at least ``1 / max_hot_keys`` of the rows and at
-  least ``min_rows`` rows are *hot*. There are at most ``max_hot_keys + 1`` of
-  them, so the list is small by construction; it is computed first, with one
-  aggregate over the key column that is reduced before its shuffle;
-* each hot key gets ``ceil(rows / rows_per_task)`` salts (at most
-  ``max_salts``), so a key with a third of a very large table is spread over as
-  many tasks as its size needs. Its rows on the large side take a salt from a
-  hash of the whole row, so a row always lands in the same task, also when a task is re-run
-  after an executor is lost; its single lookup row is copied once per salt, so
-  the lookup grows by at most the number of hot salts;
-* all other rows keep salt 0, and the join is one shuffle join on (key, salt).
-
-When no key is hot the plain join runs unchanged, and adaptive execution may
-still broadcast a lookup whose measured size turns out small.
+One key of the large side may hold a third of all rows (a guest account's orders, a
+bestseller's order lines, or simply NULL), and a plain shuffle join sends all of a key's
+rows to one task. :func:`lookup_join` deals them out by a hash of the row instead, in
+the same way for every size of table:
+
+* rows with a NULL key match nothing and are spread on their own;
+* with ``salts`` above one, each lookup row is copied that many times and every key's
+  rows go to as many tasks. Use it where a key can be hot and the lookup is narrow.
 """
 
 from __future__ import annotations
@@ -25,49 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least 1 / MAX_HOT_KEYS of the large side's rows
-# and at least MIN_HOT_ROWS rows; smaller keys never hurt a task.
-MAX_HOT_KEYS = 10_000
-MIN_HOT_ROWS = 100_000
-# Rows of one hot key handled by one task, and the most salts one key gets. A key
-# gets ceil(rows / ROWS_PER_TASK) salts, so all hot keys together get at most
-# total rows / ROWS_PER_TASK + MAX_HOT_KEYS salts: the lookup rows copied for them
-# never outnumber the tasks the large side needs anyway.
-ROWS_PER_TASK = 1_000_000
-MAX_SALTS = 100_000
-
-SALT = "_salt"
-SALTS = "_salts"
-
-
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    min_rows: int = MIN_HOT_ROWS,
-    rows_per_task: int = ROWS_PER_TASK,
-    max_salts: int = MAX_SALTS,
-) -> DataFrame:
-    """Keys of ``df`` (NULL included) holding at least ``1 / max_hot_keys`` of its rows
-    and at least ``min_rows`` rows, with their number of salts. At most
-    ``max_hot_keys + 1`` rows."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.select(F.sum("rows")).scalar()
-    threshold = F.greatest(F.ceil(total / F.lit(max_hot_keys)), F.lit(min_rows))
-    salts = F.least(F.ceil(F.col("rows") / F.lit(rows_per_task)), F.lit(max_salts)).cast("int")
-    return counts.where(F.col("rows") >= threshold).select(key, F.greatest(salts, F.lit(1)).alias(SALTS))
+# Copies of each row of a customer or product lookup: tasks that share one hot key.
+HOT_SALTS = 16
+NULL_SPREAD = 4_096
 
 
-def lookup_join(
-    large: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "left",
-    max_hot_keys: int = MAX_HOT_KEYS,
-    min_rows: int = MIN_HOT_ROWS,
-    rows_per_task: int = ROWS_PER_TASK,
-    max_salts: int = MAX_SALTS,
-) -> DataFrame:
+def lookup_join(large: DataFrame, lookup: DataFrame, key: str, how: str = "left", salts: int = 1) -> DataFrame:
     """``large.join(lookup, key, how)`` for a ``lookup`` with at most one row per key.
 
     ``how`` is one of ``left``, ``inner``, ``left_semi`` or ``left_anti``. The
@@ -75,19 +28,12 @@ def lookup_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    spark = large.sparkSession
-    found = hot_keys(large, key, max_hot_keys, min_rows, rows_per_task, max_salts).collect()
-    if not found:
-        return large.join(lookup, key, how)
-    key_type = dict(large.dtypes)[key]
-    null_salts = next((r[SALTS] for r in found if r[key] is None), 1)
-    hot = F.broadcast(
-        spark.createDataFrame([(r[key], r[SALTS]) for r in found if r[key] is not None], f"{key} {key_type}, {SALTS} int")
-    )
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    salts = F.when(F.col(key).isNull(), F.lit(null_salts)).otherwise(F.coalesce(F.col(SALTS), F.lit(1)))
-    salted = large.join(hot, key, "left").withColumn(SALT, F.pmod(row_hash, salts.cast("long")).cast("int"))
-    copies = F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1)
-    spread = lookup.join(hot, key, "left").withColumn(SALT, F.explode(copies))
-    joined = salted.drop(SALTS).join(spread.drop(SALTS), [key, SALT], how)
-    return joined.drop(SALT)
+    salt = F.when(F.col(key).isNull(), -1 - F.pmod(row_hash, F.lit(NULL_SPREAD))).otherwise(F.pmod(row_hash, F.lit(salts)))
+    # NULL keys get a value and a negative salt, which no lookup row has.
+    value = F.coalesce(F.col(key), F.lit(0).cast(large.schema[key].dataType))
+    spread = large.withColumns({"_key": value, "_salt": salt})
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
+    copied = lookup.where(F.col(key).isNotNull()).withColumnRenamed(key, "_key").withColumn("_salt", copies)
+    joined = spread.join(copied, ["_key", "_salt"], how).drop("_key", "_salt")
+    return joined.select(key, *[c for c in joined.columns if c != key])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import asc_nulls_last, count_true, exact_mean, month_start, percentage
-from shoplens.operators.joins import lookup_join
+from shoplens.operators.joins import HOT_SALTS, lookup_join
 
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -182,7 +182,7 @@ def orphan_orders(current: DataFrame, customers: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("known", F.lit(True))
     )
-    flagged = lookup_join(current.select("order_id", "customer_id"), known, "customer_id", "left")
+    flagged = lookup_join(current.select("order_id", "customer_id"), known, "customer_id", "left", HOT_SALTS)
     reason = F.when(F.col("customer_id").isNull(), F.lit("null_customer")).otherwise(F.lit("unknown_customer"))
     return flagged.where(F.col("known").isNull()).select("order_id", "customer_id", reason.alias("reason"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CURRENCY_CODE = "^[A-Z]{3}$"
+CURRENCY_CODE = r"^[A-Z]{3}\z"
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import asc_nulls_last, count_true, mean_of_parts, month_start, percentage
-from shoplens.operators.joins import lookup_join
+from shoplens.operators.joins import HOT_SALTS, lookup_join
 
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -82,9 +82,10 @@ def segment_category_sales(
 ) -> DataFrame:
     """Units, revenue and buyers per (customer segment, product category, currency).
 
-    Lines are reduced to one row per (customer, product, currency) before either
-    dimension join, then to one row per (segment, category, currency, customer)
-    so that buyers are a plain count.
+    Lines are reduced to one row per (customer, product, currency) and take their
+    category over several tasks per product, for a bestseller has a row per buyer. Then
+    one row per (customer, category, currency) is left, few even for a guest account,
+    and buyers are a plain count.
     """
     lines = lookup_join(
         order_items.where(F.col("product_id").isNotNull()),
@@ -93,12 +94,11 @@ def segment_category_sales(
         "inner",
     )
     per_pair = lines.groupBy("customer_id", "product_id", "currency").agg(*_line_totals())
-    joined = per_pair.join(customer_view.select("customer_id", "customer_segment"), "customer_id").join(
-        product_view.select("product_id", "category"), "product_id"
-    )
-    per_buyer = joined.groupBy("customer_segment", "category", "currency", "customer_id").agg(
+    categorised = lookup_join(per_pair, product_view.select("product_id", "category"), "product_id", "inner", HOT_SALTS)
+    per_category = categorised.groupBy("customer_id", "category", "currency").agg(
         F.sum("line_count").alias("line_count"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
     )
+    per_buyer = per_category.join(customer_view.select("customer_id", "customer_segment"), "customer_id")
     return per_buyer.groupBy("customer_segment", "category", "currency").agg(
         *_merge_line_totals(), F.count(F.lit(1)).alias("buyer_count")
     )
@@ -214,7 +214,7 @@ def orphan_order_items(order_items: DataFrame, shop_orders: DataFrame, products:
     lines = order_items.select("order_item_id", "order_id", "product_id")
     with_orders = lookup_join(lines, order_ids, "order_id", "left")
     flagged = (
-        lookup_join(with_orders, product_ids, "product_id", "left")
+        lookup_join(with_orders, product_ids, "product_id", "left", HOT_SALTS)
         .select(
             "order_item_id",
             "order_id",

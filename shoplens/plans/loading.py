@@ -123,16 +123,14 @@ def verified_load(spark: SparkSession, rows: DataFrame, namespace: str, table: s
     rows_read, rows_rejected = width_counts(rows, PROBE)
     valid, _ = split_by_width(rows, PROBE)
     catalog.append_rows(spark, qualified, valid)
-    read_back = spark.read.schema(PROBE.struct()).parquet(location)
-    counts = multiset_reconciliation(valid.select(*PROBE.names), read_back)
-    return counts.select(
-        F.lit(rows_read).cast("bigint").alias("rows_read"),
-        F.lit(rows_rejected).cast("bigint").alias("rows_rejected"),
-        "rows_written",
-        "rows_back",
-        "missing_rows",
-        "extra_rows",
-    )
+    reopened = f"{qualified}_reopened"
+    catalog.create_table(spark, reopened, PROBE, location, strict=True)
+    columns = ["rows_written", "rows_back", "missing_rows", "extra_rows"]
+    counts = multiset_reconciliation(valid.select(*PROBE.names), spark.table(reopened)).select(*columns).first()
+    # The table is external: this drops the second catalog entry, not the files.
+    spark.sql(f"DROP TABLE {catalog.quote(reopened)}")
+    schema = ", ".join(f"{c} bigint" for c in ["rows_read", "rows_rejected", *columns])
+    return spark.createDataFrame([(rows_read, rows_rejected, *counts)], schema)
 
 
 # Runnable versions over a landing folder. Each works in a fresh folder under the

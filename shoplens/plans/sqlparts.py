@@ -21,16 +21,6 @@ def mean_sql(expr: str, precision: int = 10) -> str:
     return f"CAST(CAST(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) AS DECIMAL(38,0)) * 0.01 AS DECIMAL({precision},2))"
 
 
-def mean_of_parts_sql(total: str, count: str, precision: int = 10) -> str:
-    """Exact mean from per-group sums and counts of non-NULL values."""
-    s = f"CAST(sum({total}) * 100 AS HUGEINT)"
-    n = f"CAST(sum({count}) AS HUGEINT)"
-    return (
-        f"CASE WHEN {n} > 0 THEN CAST(CAST(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) AS DECIMAL(38,0))"
-        f" * 0.01 AS DECIMAL({precision},2)) END"
-    )
-
-
 def percent_sql(part: str, whole: str) -> str:
     """``part * 100 / whole`` for non-negative counts, rounded half up to 2 places."""
     p = f"CAST({part} AS HUGEINT)"

@@ -1,9 +1,8 @@
 """Reading the raw landing tables with their declared schemas.
 
 A landing folder holds one Parquet file (or folder) per table, named
-``<table>.parquet``. Reading with the declared schema means a file whose
-columns drift from the declaration fails loudly instead of flowing on
-with the wrong types.
+``<table>.parquet``. A file without one of the declared columns, or with
+other types, fails loudly instead of flowing on with NULLs.
 """
 
 from __future__ import annotations
@@ -20,7 +19,11 @@ def table_path(folder: str, table: str) -> str:
 def read_raw(spark: SparkSession, folder: str, table: str, layout: Layout | None = None) -> DataFrame:
     """Reads ``<folder>/<table>.parquet`` with the table's declared schema."""
     layout = layout or RAW_LAYOUTS[table]
-    return spark.read.schema(layout.struct()).parquet(table_path(folder, table))
+    path = table_path(folder, table)
+    missing = [c for c in layout.names if c not in spark.read.parquet(path).columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(layout.struct()).parquet(path)
 
 
 def customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,19 +65,12 @@ class ReportStore:
 
     def stored_counts(self) -> DataFrame:
         """(report_name, run_date, row_count) for every stored pair, counted from the stored files."""
-        latest = self.commits().select("report_name", "run_date", "path").collect()
-        schema = "report_name string, run_date date, row_count bigint"
-        if not latest:
-            return self.spark.createDataFrame([], schema)
-        frames = [
-            self.spark.read.parquet(r.path).agg(
-                F.lit(r.report_name).alias("report_name"),
-                F.lit(r.run_date).alias("run_date"),
-                F.count(F.lit(1)).alias("row_count"),
-            )
-            for r in latest
-        ]
-        result = frames[0]
-        for frame in frames[1:]:
-            result = result.unionByName(frame)
-        return result
+        commits = self.commits().select("report_name", "run_date", "attempt")
+        names = [r.report_name for r in commits.select("report_name").distinct().collect()]
+        stored = self.spark.createDataFrame([], "report_name string, attempt string, n bigint")
+        for name in names:  # one read per report, however many dates it has
+            rows = self.spark.read.parquet(f"{self.root}/{name}").groupBy("attempt").agg(F.count(F.lit(1)).alias("n"))
+            stored = stored.unionByName(rows.select(F.lit(name).alias("report_name"), "attempt", "n"))
+        return commits.join(stored, ["report_name", "attempt"], "left").select(
+            "report_name", "run_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count")
+        )

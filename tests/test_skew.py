@@ -11,7 +11,7 @@ import pytest
 
 from shoplens.plans import orders as plans
 from shoplens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from shoplens.operators.joins import hot_keys, lookup_join
+from shoplens.operators.joins import lookup_join
 from tests.oracle import assert_same_rows, compare
 
 SKEW_CONF = {
@@ -117,23 +117,8 @@ def test_lookup_join_splits_hot_keys(skewed_session, how):
         [(i, 1 if i % 3 == 0 else (None if i % 5 == 0 else i % 50)) for i in range(3000)], "row_id long, k long"
     )
     lookup = spark.createDataFrame([(k, f"v{k}") for k in range(1, 40)], "k long, v string")
-    split = lookup_join(large, lookup, "k", how, max_hot_keys=20, min_rows=10, rows_per_task=100, max_salts=8)
     plain = large.join(lookup, "k", how)
-    assert split.columns == plain.columns
-    assert_same_rows(split.collect(), plain.collect())
-    salted = large.join(
-        hot_keys(large, "k", max_hot_keys=20, min_rows=10, rows_per_task=100, max_salts=8), "k", "left"
-    )
-    per_task = salted.where("k = 1").select("_salts").distinct().collect()
-    assert [r._salts for r in per_task] == [8], "the hot key is spread over eight salts"
-    hot = {r.k: r._salts for r in hot_keys(large, "k", max_hot_keys=20, min_rows=10, rows_per_task=100, max_salts=8).collect()}
-    assert hot[1] == 8 and None in hot, "the key holding a third of the rows and the NULL key are hot"
-
-
-def test_hot_keys_are_bounded(spark):
-    df = spark.createDataFrame([(i % 7,) for i in range(7000)], "k long")
-    assert hot_keys(df, "k", max_hot_keys=3, min_rows=1).count() <= 3
-    assert hot_keys(df, "k", max_hot_keys=10, min_rows=1).count() == 7
-    assert hot_keys(df, "k", max_hot_keys=10, min_rows=2000).count() == 0
-    salts = {r.k: r._salts for r in hot_keys(df, "k", max_hot_keys=10, min_rows=1, rows_per_task=300).collect()}
-    assert set(salts.values()) == {4}
+    for salts in (1, 8):
+        split = lookup_join(large, lookup, "k", how, salts)
+        assert split.columns == plain.columns
+        assert_same_rows(split.collect(), plain.collect())
