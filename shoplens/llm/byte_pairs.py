@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.encoding import WHITE_SPACE, ChunkEncoder
+from shoplens.llm.encoding import WHITE_SPACE, Encoder
 
 # How a text splits before merging: contractions, words, numbers, other signs, white space.
 PATTERN = (
@@ -97,11 +97,11 @@ class BytePairs:
 
 
 @functools.lru_cache(maxsize=2)
-def load_ranks(path: str) -> tuple[BytePairs, ChunkEncoder]:
+def load_ranks(path: str) -> tuple[BytePairs, Encoder]:
     """The merges of a rank file (base64 token and rank per line) and an encoder that remembers chunks."""
     with open(path, "rb") as lines:
         pairs = BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
-    return pairs, ChunkEncoder(lambda chunks: map(pairs.encode, chunks))
+    return pairs, Encoder(lambda chunks: map(pairs.encode, chunks))
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:

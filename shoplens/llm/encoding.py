@@ -9,18 +9,29 @@ and looks its ids up afterwards. Most words of a corpus are repeats.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
+import unicodedata
+from array import array
 from collections.abc import Callable, Iterable
-from itertools import chain
 
-import numpy as np
+import regex
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # The characters of Unicode's White_Space property, as a character class.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 
-# Chunks a worker remembers before it starts afresh; bounds its memory, not the result.
+# Characters outside the blocks on whose letters and digits all versions of Unicode agree.
+UNSETTLED = re.compile(r"[^\0-\u052f\u1e00-\u206f\u20a0-\u9fff\uac00-\ud7a3]")
+
+# Texts of other characters than ASCII and accented Latin letters; the rest split with plain ranges.
+BEYOND_WESTERN = re.compile(r"[^\0-\x7f\xc0-\xff]")
+WESTERN_CLASSES = {r"\p{L}": "a-zß-öø-ÿ", r"\p{N}": "0-9", r"\s": WHITE_SPACE}
+
+# Parts a worker remembers before it starts afresh; bounds its memory, not the result.
 REMEMBERED = 600_000
 
 
@@ -29,36 +40,76 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class ChunkEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids with ``encode_chunks``."""
+class Encoder:
+    """Encodes texts as little-endian unsigned 32-bit ids, part by part.
+
+    ``encode_parts`` gives the ids of parts; those of up to ``remembered`` parts are kept.
+    """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[list[int]]], remembered: int = REMEMBERED):
-        self._encode_chunks = encode_chunks
-        self._remembered = remembered
+    def __init__(
+        self,
+        encode_parts: Callable[[list[str]], Iterable[list[int]]],
+        split: Callable[[str], list[str]] = CHUNK.findall,
+        remembered: int = REMEMBERED,
+    ):
+        self._encode_parts, self._split, self._remembered = encode_parts, split, remembered
         self._ids: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> Iterable[bytes]:
         for text in texts:
-            chunks = CHUNK.findall(text)
-            unknown = list(set(chunks).difference(self._ids))
+            parts = self._split(text)
+            unknown = list(set(parts).difference(self._ids))
             if unknown:
                 if len(self._ids) + len(unknown) > self._remembered:
                     self._ids.clear()
-                    unknown = list(set(chunks))
-                for chunk, ids in zip(unknown, self._encode_chunks(unknown)):
-                    self._ids[chunk] = np.array(ids, "<u4").tobytes()
-            yield b"".join(map(self._ids.__getitem__, chunks))
+                    unknown = list(set(parts))
+                for part, ids in zip(unknown, self._encode_parts(unknown)):
+                    self._ids[part] = array("I", ids).tobytes()
+            yield b"".join(map(self._ids.__getitem__, parts))
+
+
+def word_encoder(tokenizer, pattern: str) -> Encoder:
+    """The encoder of a tokenizer that lower-cases texts and splits them by ``pattern``.
+
+    Lower-case words without the signs around them repeat more often than chunks.
+    """
+    words, model, western = regex.compile(pattern), tokenizer.model, pattern
+    for name, characters in WESTERN_CLASSES.items():
+        western = western.replace(name, characters)
+    western_words = re.compile(western)
+    spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def split(text: str) -> list[str]:
+        if not BEYOND_WESTERN.search(text):
+            return western_words.findall(text.lower())
+        if UNSETTLED.search(text):  # chunks with such characters stay whole, for the tokenizer to split
+            chunks = CHUNK.findall(text)
+            return [part for c in chunks for part in ([c] if UNSETTLED.search(c) else split(c))]
+        # The tokenizer lower-cases letter by letter, so a final sigma becomes a plain one.
+        return words.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+
+    def encode(parts: list[str]) -> Iterable[list[int]]:
+        for part in parts:
+            if UNSETTLED.search(part):
+                yield tokenizer.encode(part, add_special_tokens=False).ids
+            else:
+                plain = part.isascii() and part.isprintable()
+                yield [token.id for token in model.tokenize(part if plain else spell(part)[0][0])]
+
+    return Encoder(encode, split)
 
 
 @functools.lru_cache(maxsize=2)
-def json_encoder(path: str) -> ChunkEncoder:
+def json_encoder(path: str) -> Encoder:
     """The encoder of a ``tokenizers`` JSON file; strings of special tokens are plain text.
 
-    Kept for the life of a Python worker, so later tasks find its chunks encoded.
+    Kept for the life of a Python worker, so later tasks find its parts encoded.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return ChunkEncoder(lambda chunks: (e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)))
+    if tokenizer.model.end_of_word_suffix:
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)["pre_tokenizer"]["pretokenizers"]
+        return word_encoder(tokenizer, rules[0]["pattern"]["Regex"])
+    return Encoder(lambda chunks: (e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)))
