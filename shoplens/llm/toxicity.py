@@ -9,8 +9,10 @@ the offending sentences.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -66,17 +68,21 @@ def train(texts: list[str], toxic: list[int], steps: int = 150, rate: float = 0.
     Features in fewer than three documents are left out. Without any toxic or any clean
     text the model says "clean" or "toxic" for all sentences alike.
     """
-    split = [[[f for t in s.lower().split() for f in word_features(t)] for s in sentences(x)] for x in texts]
-    spread = Counter(f for doc in split for f in {f for s in doc for f in s})
+    spread: Counter[str] = Counter()
+    for x in texts:
+        spread.update({f for t in {t for s in sentences(x) for t in s.lower().split()} for f in word_features(t)})
     number = {f: i for i, f in enumerate(f for f, n in spread.items() if n >= 3)}
-    features, owners, documents = [], [], []
-    for i, doc in enumerate(split):
-        for s in doc:
-            known = [number[f] for f in s if f in number]
-            features += known
-            owners += [len(documents)] * len(known)
+    del spread
+    # Flat arrays: each known feature with its sentence, and each sentence with its document.
+    features, owners, documents = array("q"), array("q"), array("q")
+    for i, x in enumerate(texts):
+        for s in sentences(x):
+            known = [number[f] for t in s.lower().split() for f in word_features(t) if f in number]
+            features.extend(known)
+            owners.extend(repeat(len(documents), len(known)))
             documents.append(i)
     f, s, d = (np.array(x, np.int64) for x in (features, owners, documents))
+    del features, owners, documents
     y = np.array(toxic, bool)
     w, bias = np.zeros(len(number)), -5.0
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
