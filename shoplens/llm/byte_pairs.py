@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.encoding import WHITE_SPACE, Encoder
+from shoplens.llm.encoding import REMEMBERED, WHITE_SPACE, Encoder
 
 # How a text splits before merging: contractions, words, numbers, other signs, white space.
 PATTERN = (
@@ -38,6 +38,8 @@ class BytePairs:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._none = max(ranks.values()) + 1
         self._split = regex.compile(PATTERN)
+        # Pieces repeat in chunks that differ only in the signs around a word.
+        self._merged = functools.lru_cache(maxsize=REMEMBERED // 2)(self.merge)
 
     def encode(self, text: str) -> list[int]:
         """Ids of ``text``, each match of the split pattern merged separately."""
@@ -45,7 +47,7 @@ class BytePairs:
         for piece in self._split.findall(text):
             data = piece.encode()
             whole = self.ranks.get(data)
-            ids += self.merge(data) if whole is None else [whole]
+            ids += self._merged(data) if whole is None else [whole]
         return ids
 
     def merge(self, data: bytes) -> list[int]:
