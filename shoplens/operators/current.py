@@ -1,18 +1,19 @@
 """Collapsing versioned rows to one current row per key.
 
-The winner of each key is found with a single ``max_by`` whose ordering key is
-a flat struct: the ranking columns first, then the row's own columns. Spark
-compares structs field by field with NULL lowest, which is exactly "greatest
-first, NULL oldest". The aggregate is split into a partial step
+The winner of each key is the greatest of flat structs that hold the ranking
+columns first. Spark compares structs field by field with NULL lowest, which is
+exactly "greatest first, NULL oldest". The aggregate is split into a partial step
 before the shuffle and a final step after it, so a key with very many
 versions is reduced inside each input partition and never gathers its rows
-in one task. Remaining ties are broken by the row's own columns, so the
-result is deterministic.
+in one task. Callers name the columns they need, and only these and the ranking
+are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import null_count
@@ -22,49 +23,59 @@ CUSTOMER_RANKING = ("last_login_timestamp", "registration_date", "email")
 PRODUCT_RANKING = ("last_updated", "created_date", "price")
 
 
-def ranking_key(df: DataFrame, ranking: tuple[str, ...], fewest_nulls: bool = False) -> Column:
-    """A flat struct that orders rows: the ranking columns, optionally the negated NULL
-    count, then every column of the row so that remaining ties break the same way on
-    every run."""
-    fields = [F.col(c).alias(f"r{i}") for i, c in enumerate(ranking)]
+def greatest_rows(
+    df: DataFrame, keys: Sequence[str], ranking: Sequence[str], columns: Sequence[str] = (), fewest_nulls: bool = False
+) -> DataFrame:
+    """One row per combination of ``keys``: the row greatest by ``ranking`` (NULL lowest).
+
+    With ``fewest_nulls`` the row with fewer NULL columns wins a tie on the ranking, then
+    the one whose first columns are filled. A hash of the whole row decides between rows
+    that still tie, so that every choice of ``columns`` sees the same row. Otherwise the returned columns decide. The output has
+    the keys and ``columns``, or all columns if none are named, in the order of ``df``.
+    """
+    wanted = [c for c in df.columns if c in keys or not columns or c in columns]
+    fields = [F.col(c) for c in ranking]
     if fewest_nulls:
-        fields.append((-null_count(df.columns)).alias("r_fewest_nulls"))
-    fields.extend(F.col(c).alias(f"t{i}") for i, c in enumerate(df.columns))
-    return F.struct(*fields)
+        filled = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in df.columns])
+        fields += [(-null_count(df.columns)).alias("_nulls"), filled.alias("_filled"), F.xxhash64(*df.columns).alias("_hash")]
+    fields += [F.col(c) for c in wanted if c not in ranking and c not in keys]
+    rows = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_row"))
+    return rows.select(*[F.col(c if c in keys else f"_row.{c}") for c in wanted])
 
 
-def winner(df: DataFrame, ranking: tuple[str, ...], fewest_nulls: bool = False) -> Column:
-    """Aggregate: the whole row (as a struct) with the greatest ranking key."""
-    return F.max_by(F.struct(*[F.col(c) for c in df.columns]), ranking_key(df, ranking, fewest_nulls))
+def orders_latest_state(shop_orders: DataFrame, *columns: str) -> DataFrame:
+    """The current row of each order in the feed: latest ``updated_at``, then the
+    greatest ``order_status``, then the greatest ``total_amount``, then the version
+    with fewest NULL columns. Arrival order plays no part. ``columns`` are those
+    wanted besides the order id; all if none are named."""
+    known = shop_orders.where(F.col("order_id").isNotNull())
+    return greatest_rows(known, ["order_id"], ORDER_RANKING, columns, fewest_nulls=True)
 
 
-def latest_per_key(df: DataFrame, key: str, ranking: tuple[str, ...], fewest_nulls: bool = False) -> DataFrame:
-    """One row per non-NULL ``key``: the row greatest by ``ranking`` (NULL lowest).
+def order_version_history(shop_orders: DataFrame) -> DataFrame:
+    """Every version of each order with the span in which it held.
 
-    With ``fewest_nulls`` the row with fewer NULL columns wins a tie on the ranking.
-    Exact repeated rows are indistinguishable, so they count once. Output columns
-    are the input columns in their original order.
+    Versions are told apart by ``updated_at``; of rows that share it, the one stays that
+    :func:`orders_latest_state` would choose. ``version`` counts from the oldest, which
+    is the one without a time if there is any. A version holds from its ``updated_at``
+    until before ``valid_to``, which is NULL for the current one.
     """
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(winner(df, ranking, fewest_nulls).alias("winner"))
-        .select("winner.*")
+    known = shop_orders.where(F.col("order_id").isNotNull())
+    versions = greatest_rows(known, ["order_id", "updated_at"], ORDER_RANKING[1:], fewest_nulls=True)
+    by_age = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("updated_at"))
+    return versions.select(
+        "*",
+        F.row_number().over(by_age).alias("version"),
+        F.lead("updated_at").over(by_age).alias("valid_to"),
+        F.lead(F.lit(1)).over(by_age).isNull().alias("is_current"),
     )
 
 
-def orders_latest_state(shop_orders: DataFrame) -> DataFrame:
-    """The current row of each order in the feed: latest ``updated_at``, then the
-    greatest ``order_status``, then the greatest ``total_amount``, then the version
-    with fewest NULL columns. Arrival order plays no part."""
-    return latest_per_key(shop_orders, "order_id", ORDER_RANKING, fewest_nulls=True)
-
-
-def customer_current_view(customers: DataFrame) -> DataFrame:
-    """The most recently seen record of each customer id."""
-    return latest_per_key(customers, "customer_id", CUSTOMER_RANKING)
+def customer_current_view(customers: DataFrame, *columns: str) -> DataFrame:
+    """The most recently seen record of each customer id, with ``columns`` or all."""
+    return greatest_rows(customers.where(F.col("customer_id").isNotNull()), ["customer_id"], CUSTOMER_RANKING, columns)
 
 
-def product_current_view(products: DataFrame) -> DataFrame:
-    """The most recently updated catalog record of each product id."""
-    return latest_per_key(products, "product_id", PRODUCT_RANKING)
+def product_current_view(products: DataFrame, *columns: str) -> DataFrame:
+    """The most recently updated catalog record of each product id, with ``columns`` or all."""
+    return greatest_rows(products.where(F.col("product_id").isNotNull()), ["product_id"], PRODUCT_RANKING, columns)

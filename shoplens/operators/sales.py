@@ -39,11 +39,12 @@ def _merge_line_totals():
 
 
 def lines_with_currency(order_items: DataFrame, current: DataFrame) -> DataFrame:
-    """Every order line with the currency of its current order (NULL when there is none).
+    """Every order line's product, units and price with the currency of its current order (NULL when there is none).
 
     Lines without an order id skip the join; see :func:`shoplens.operators.joins.lookup_join`.
     """
-    return lookup_join(order_items, current.select("order_id", "currency"), "order_id", "left")
+    lines = order_items.select("order_id", "product_id", "quantity", "total_price")
+    return lookup_join(lines, current.select("order_id", "currency"), "order_id", "left")
 
 
 def product_sales_summary(order_items: DataFrame, current: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def segment_category_sales(
     and buyers are a plain count.
     """
     lines = lookup_join(
-        order_items.where(F.col("product_id").isNotNull()),
+        order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id", "quantity", "total_price"),
         current.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "currency"),
         "order_id",
         "inner",
@@ -126,6 +127,32 @@ def top_products_by_units(order_items: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def products_bought_together(order_items: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, and how much more often than by chance.
+
+    A product counts once per order. ``lift`` compares the orders that hold both with
+    what independent purchases would give. The pairs of an order are counted before
+    they are shuffled; the bestseller, part of very many pairs, takes its own count over
+    several tasks.
+    """
+    held = order_items.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
+    pairs = (
+        held.withColumnRenamed("product_id", "product_a")
+        .join(held.withColumnRenamed("product_id", "product_b"), "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    per_product = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("a", "b"):
+        counts = per_product.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}"))
+        pairs = lookup_join(pairs, counts, f"product_{side}", "inner", HOT_SALTS)
+    orders = held.select(F.count_distinct("order_id")).scalar()
+    expected = F.col("orders_a").cast("double") * F.col("orders_b")
+    lift = F.col("orders_together").cast("double") * orders / expected
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def product_monthly_units(order_items: DataFrame) -> DataFrame:
     """Lines, units and revenue per (product_id, month of created_at) over all lines."""
     return order_items.groupBy("product_id", month_start("created_at").alias("month")).agg(
@@ -142,7 +169,7 @@ CANCELLED = "cancelled"
 def return_rate_by_category(order_items: DataFrame, current: DataFrame, product_view: DataFrame) -> DataFrame:
     """Share of lines whose current order status is exactly 'returned', per category."""
     lines = lookup_join(
-        order_items.where(F.col("product_id").isNotNull()),
+        order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id"),
         current.select("order_id", "order_status"),
         "order_id",
         "inner",

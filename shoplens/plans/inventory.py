@@ -17,7 +17,9 @@ def brand_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    view = current.product_current_view(raw.products(spark, folder))
+    view = current.product_current_view(
+        raw.products(spark, folder), "category", "brand", "stock_quantity", "price", "is_available"
+    )
     return inventory.stale_inventory(view, raw.order_items(spark, folder), RUN_AS_OF, STALE_DAYS)
 
 

@@ -23,22 +23,26 @@ from shoplens.plans.sqlparts import (
 from shoplens.sources import raw
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return cur.orders_latest_state(raw.shop_orders(spark, folder))
+def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return cur.orders_latest_state(raw.shop_orders(spark, folder), *columns)
 
 
-def _customer_view(spark: SparkSession, folder: str) -> DataFrame:
-    return cur.customer_current_view(raw.customers(spark, folder))
+def _customer_view(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return cur.customer_current_view(raw.customers(spark, folder), *columns)
 
 
-def _product_view(spark: SparkSession, folder: str) -> DataFrame:
-    return cur.product_current_view(raw.products(spark, folder))
+def _product_view(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return cur.product_current_view(raw.products(spark, folder), *columns)
 
 
 def orders_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     return _current(spark, folder)
 
 
+def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return cur.order_version_history(raw.shop_orders(spark, folder))
+
+
 def customer_current_view(spark: SparkSession, folder: str) -> DataFrame:
     return _customer_view(spark, folder)
 
@@ -48,7 +52,7 @@ def product_current_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.order_total_reconciliation(_current(spark, folder), raw.order_items(spark, folder))
+    return orders.order_total_reconciliation(_current(spark, folder, "total_amount"), raw.order_items(spark, folder))
 
 
 def orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +62,7 @@ def orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.orphan_orders(_current(spark, folder), raw.customers(spark, folder))
+    return orders.orphan_orders(_current(spark, folder, "customer_id"), raw.customers(spark, folder))
 
 
 def order_items_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,57 +83,57 @@ def duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.repeat_customer_rate(_current(spark, folder), _customer_view(spark, folder))
+    return orders.repeat_customer_rate(_current(spark, folder, "customer_id"), _customer_view(spark, folder, "customer_segment"))
 
 
 def registration_cohort_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.registration_cohort_orders(_current(spark, folder), _customer_view(spark, folder))
+    return orders.registration_cohort_orders(_current(spark, folder, "customer_id", "order_date"), _customer_view(spark, folder, "registration_date"))
 
 
 def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return sales.return_rate_by_category(
-        raw.order_items(spark, folder), _current(spark, folder), _product_view(spark, folder)
+        raw.order_items(spark, folder), _current(spark, folder, "order_status"), _product_view(spark, folder, "category")
     )
 
 
 def discount_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.discount_by_category(raw.order_items(spark, folder), _product_view(spark, folder))
+    return sales.discount_by_category(raw.order_items(spark, folder), _product_view(spark, folder, "category"))
 
 
 def monthly_order_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.monthly_order_revenue(_current(spark, folder))
+    return orders.monthly_order_revenue(_current(spark, folder, "order_date", "currency", "customer_id", "total_amount"))
 
 
 def revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.revenue_by_country_month(_current(spark, folder))
+    return orders.revenue_by_country_month(_current(spark, folder, "order_date", "shipping_country", "currency", "total_amount", "discount_amount", "tax_amount"))
 
 
 def order_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.order_status_breakdown(_current(spark, folder))
+    return orders.order_status_breakdown(_current(spark, folder, "order_status"))
 
 
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.customer_order_summary(_current(spark, folder))
+    return orders.customer_order_summary(_current(spark, folder, "customer_id", "currency", "total_amount", "order_date"))
 
 
 def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.segment_revenue(_current(spark, folder), _customer_view(spark, folder))
+    return orders.segment_revenue(_current(spark, folder, "customer_id", "currency", "total_amount"), _customer_view(spark, folder, "customer_segment", "country"))
 
 
 def product_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.product_sales_summary(raw.order_items(spark, folder), _current(spark, folder))
+    return sales.product_sales_summary(raw.order_items(spark, folder), _current(spark, folder, "currency"))
 
 
 def category_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.category_sales(raw.order_items(spark, folder), _current(spark, folder), _product_view(spark, folder))
+    return sales.category_sales(raw.order_items(spark, folder), _current(spark, folder, "currency"), _product_view(spark, folder, "category", "subcategory"))
 
 
 def segment_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales.segment_category_sales(
         raw.order_items(spark, folder),
-        _current(spark, folder),
-        _customer_view(spark, folder),
-        _product_view(spark, folder),
+        _current(spark, folder, "customer_id", "currency"),
+        _customer_view(spark, folder, "customer_segment"),
+        _product_view(spark, folder, "category"),
     )
 
 
@@ -137,8 +141,12 @@ def top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
     return sales.top_products_by_units(raw.order_items(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.products_bought_together(raw.order_items(spark, folder))
+
+
 def monthly_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.monthly_active_buyers(_current(spark, folder))
+    return orders.monthly_active_buyers(_current(spark, folder, "customer_id", "order_date"))
 
 
 def product_monthly_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,15 +154,15 @@ def product_monthly_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.payment_method_mix(_current(spark, folder))
+    return orders.payment_method_mix(_current(spark, folder, "order_date", "payment_method", "currency", "total_amount"))
 
 
 def order_line_gap(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.order_line_gap(_current(spark, folder), raw.order_items(spark, folder))
+    return orders.order_line_gap(_current(spark, folder, "total_amount", "order_date", "order_status"), raw.order_items(spark, folder))
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.customer_lifetime_value(_current(spark, folder), _customer_view(spark, folder))
+    return orders.customer_lifetime_value(_current(spark, folder, "customer_id", "currency", "total_amount", "order_date"), _customer_view(spark, folder, "registration_date"))
 
 
 def approx_summary_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +174,7 @@ def approx_monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.approx_order_amount_quantiles(_current(spark, folder))
+    return orders.approx_order_amount_quantiles(_current(spark, folder, "currency", "total_amount"))
 
 
 _CURRENT = latest_orders_cte()
@@ -175,6 +183,30 @@ _PRODUCT_VIEW = product_view_cte()
 
 ORDERS_LATEST_STATE_SQL = f"WITH {_CURRENT} SELECT * FROM current_orders"
 
+ORDER_VERSION_HISTORY_SQL = f"""
+WITH {latest_orders_cte(name="versions", keys="order_id, updated_at")}
+SELECT *, CAST(row_number() OVER age AS INTEGER) AS version, lead(updated_at) OVER age AS valid_to,
+       row_number() OVER age = count(*) OVER (PARTITION BY order_id) AS is_current
+FROM versions
+WINDOW age AS (PARTITION BY order_id ORDER BY updated_at NULLS FIRST)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (
+  SELECT DISTINCT order_id, product_id FROM order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+),
+per_product AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY ALL
+)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM held)
+         / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN per_product a ON product_a = a.product_id JOIN per_product b ON product_b = b.product_id
+"""
+
 CUSTOMER_CURRENT_VIEW_SQL = f"WITH {_CUSTOMER_VIEW} SELECT * FROM customer_view"
 
 PRODUCT_CURRENT_VIEW_SQL = f"WITH {_PRODUCT_VIEW} SELECT * FROM product_view"

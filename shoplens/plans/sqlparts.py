@@ -32,9 +32,10 @@ def month_sql(expr: str) -> str:
     return f"CAST(date_trunc('month', {expr}) AS DATE)"
 
 
-def latest_orders_cte(source: str = "shop_orders") -> str:
+def latest_orders_cte(source: str = "shop_orders", name: str = "current_orders", keys: str = "order_id") -> str:
     """``current_orders``: one row per order_id, ranked as the Spark operator ranks them
-    (updated_at, order_status, total_amount, fewest NULLs, then the row's own columns)."""
+    (updated_at, order_status, total_amount, fewest NULLs). Rows that still tie may go
+    either way; here their own columns decide."""
     cols = [
         "order_id",
         "customer_id",
@@ -56,7 +57,7 @@ def latest_orders_cte(source: str = "shop_orders") -> str:
     nulls = " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in cols)
     tail = ", ".join(f"{c} DESC NULLS LAST" for c in cols)
     return (
-        "current_orders AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY "
+        f"{name} AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY "
         f"updated_at DESC NULLS LAST, order_status DESC NULLS LAST, total_amount DESC NULLS LAST, ({nulls}) ASC, {tail}"
         f") AS rn FROM {source} WHERE order_id IS NOT NULL) WHERE rn = 1)"
     )

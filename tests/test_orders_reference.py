@@ -10,6 +10,8 @@ from tests.oracle import compare
 
 CASES = [
     ("orders_latest_state", False),
+    ("order_version_history", False),
+    ("products_bought_together", False),
     ("customer_current_view", False),
     ("product_current_view", False),
     ("order_total_reconciliation", False),

@@ -42,6 +42,13 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert re.findall(r"ReadSchema: (struct<[^>]*>)", plan) == ["struct<product_id:bigint,quantity:int>"]
 
 
+def test_order_feed_collapse_shuffles_only_needed_columns(spark, sf0001):
+    plan = plan_text(orders.monthly_order_revenue(spark, sf0001))
+    shuffled = plan[plan.index("partial_max(") :].split("\n")[0]
+    assert "customer_id, customer_id#" in shuffled
+    assert "shipping_address, shipping_address#" not in shuffled
+
+
 def test_filters_reach_the_scan(spark, sf0001):
     plan = plan_text(orders.discount_by_category(spark, sf0001))
     assert "PushedFilters: [IsNotNull(product_id)]" in plan
