@@ -2,11 +2,15 @@
 
 Lines become numbers in sorted order, and every position starts a suffix of its
 document's line numbers. Prefix doubling ranks the suffixes by their first 1, 2, 4, ...
-lines: each step sorts the pairs of two ranks that lie side by side. A run is worth
-removing from ``min_words`` words on, so the order is refined to the depth at which
-every suffix has that many. Suffixes that agree so far form an interval of the array
-whose common prefix is a repeated run; its first occurrence stays and later ones go.
-Overlapping runs add up to the maximal ones.
+lines: each step sorts the pairs of two ranks that lie side by side. Suffixes that agree
+to some depth form an interval of the array whose common prefix is a repeated run; its
+first occurrence stays and later ones go.
+
+A run is worth removing from ``min_words`` words on, and then as a whole, however long.
+Two kinds of short runs add up to it: the shortest with enough words from each line on,
+and the shortest with enough words up to each line. Every line of a long run is in one
+that lies inside it, and what lies inside a repeated run is repeated too. So the order
+is refined to the depth of these short runs only.
 
 Lines that occur once can't be part of a repeated run. They leave before the first sort
 and split their documents into stretches.
@@ -58,19 +62,24 @@ def repeated_runs(positions: DataFrame, min_words: int) -> DataFrame:
     """Later occurrences of runs of at least ``min_words`` words: doc_id, text_key, line, depth.
 
     A row says that the ``depth`` lines from ``line`` on repeat an earlier run. Earlier
-    means a smaller doc_id, or further up in the same document without overlap.
+    means a smaller doc_id, or further up in the same document without overlap. Together
+    the rows cover all lines of such runs.
     """
     document = Window.partitionBy("doc_id", "text_key").orderBy("line")
     positions = positions.withColumn("stretch", F.col("line") - F.row_number().over(document))
     ahead = Window.partitionBy(*STRETCH).orderBy("line")
     # A line has a word at least, so min_words lines always suffice.
     sums = F.collect_list("total").over(ahead.rowsBetween(0, min_words - 1))
+    # From ``least`` lines on a run has enough words; up to ``most`` it needs its first line for that.
+    least = 1 + F.size(F.filter("sums", lambda x: x - F.col("total") + F.col("words") < min_words))
+    most = F.size(F.filter("sums", lambda x: x - F.col("total") < min_words))
     suffixes = (
         positions.withColumn("total", F.sum("words").over(ahead))
         .withColumn("sums", sums)
-        .withColumn("depth", 1 + F.size(F.filter("sums", lambda x: x - F.col("total") + F.col("words") < min_words)))
-        .withColumn("depth", F.when(F.col("depth") <= F.size("sums"), F.col("depth")))
-        .withColumn("level", F.floor(F.log2("depth")).cast("int"))
+        .withColumn("least", least)
+        .withColumn("least", F.when(F.col("least") <= F.size("sums"), F.col("least")))
+        .withColumn("most", F.when(F.col("least").isNotNull(), F.greatest("least", most)))
+        .withColumn("level", F.floor(F.log2("most")).cast("int"))
         .drop("sums", "total", "words")
     )
     suffixes = stored(suffixes, "suffixes")
@@ -79,11 +88,12 @@ def repeated_runs(positions: DataFrame, min_words: int) -> DataFrame:
     while levels is not None and level <= levels:
         # Two ranks of 2**level lines, overlapping if need be, cover a prefix of ``depth`` lines.
         span = 1 << level
-        last = F.get(F.collect_list("rank").over(ahead.rowsBetween(0, span - 1)), F.col("depth") - span)
+        depths = F.sequence(F.greatest("least", F.lit(span)), F.least("most", F.lit(2 * span - 1)))
+        runs = F.transform(depths, lambda d: F.struct(d.alias("depth"), F.get("ranks", d - span).alias("last")))
         found.append(
-            suffixes.withColumn("last", last)
-            .where(F.col("level") == level)
-            .select("doc_id", "text_key", "line", "depth", F.col("rank").alias("first"), "last")
+            suffixes.withColumn("ranks", F.collect_list("rank").over(ahead.rowsBetween(0, span - 1)))
+            .where((F.col("least") < 2 * span) & (F.col("most") >= span))
+            .select("doc_id", "text_key", "line", F.col("rank").alias("first"), F.inline(runs))
         )
         level += 1
         if level <= levels:
@@ -92,10 +102,10 @@ def repeated_runs(positions: DataFrame, min_words: int) -> DataFrame:
             pairs = stored(pairs.withColumn("deeper", deeper).where("deeper").drop("deeper"), "suffix-pairs")
             ranks = _ranked(pairs.select(F.col("rank").alias("a"), F.col("next").alias("b")).distinct(), "a", "b")
             same = (F.col("p.rank") == F.col("r.a")) & (F.col("p.next") == F.col("r.b"))
-            columns = [F.col(f"p.{c}") for c in [*STRETCH, "line", "depth", "level"]]
+            columns = [F.col(f"p.{c}") for c in [*STRETCH, "line", "least", "most", "level"]]
             suffixes = stored(pairs.alias("p").join(ranks.alias("r"), same).select(*columns, "r.rank"), "suffixes")
     if not found:
-        return suffixes.select("doc_id", "text_key", "line", "depth").limit(0)
+        return suffixes.select("doc_id", "text_key", "line", F.col("least").alias("depth")).limit(0)
     prefixes = found[0]
     for more in found[1:]:
         prefixes = prefixes.unionByName(more)

@@ -3,28 +3,22 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations, takewhile
 
 from shoplens.llm import line_runs
 
 
 def brute_force(texts: dict[int, str], min_words: int) -> dict[int, str]:
-    """For every position, the shortest run with enough words; later copies of it go."""
-    seen, gone = {}, set()
-    filled = {d: [i for i, x in enumerate(t.split("\n")) if x.strip()] for d, t in texts.items()}
-    for doc in sorted(texts):
-        lines = texts[doc].split("\n")
-        for at in range(len(filled[doc])):
-            run, words = [], 0
-            for i in filled[doc][at:]:
-                run.append(lines[i].strip())
-                words += len(run[-1].split())
-                if words >= min_words:
-                    break
-            if words < min_words:
-                continue
-            first = seen.setdefault(tuple(run), (doc, at))
-            if first[0] != doc or at >= first[1] + len(run):
-                gone.update((doc, i) for i in filled[doc][at : at + len(run)])
+    """Extend every pair of equal lines as far as it goes; the later copy of a run with enough words goes."""
+    gone = set()
+    filled = {d: [(i, x.strip()) for i, x in enumerate(t.split("\n")) if x.strip()] for d, t in texts.items()}
+    places = [(d, at) for d in sorted(texts) for at in range(len(filled[d]))]
+    for (first, i), (later, j) in combinations(places, 2):
+        a, b = filled[first][i:], filled[later][j:]
+        longest = j - i if first == later else len(b)
+        run = [x for x, _ in takewhile(lambda pair: pair[0][1] == pair[1][1], zip(b[:longest], a))]
+        if sum(len(content.split()) for _, content in run) >= min_words:
+            gone.update((later, number) for number, _ in run)
     return {d: "\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in gone) for d, t in texts.items()}
 
 
@@ -37,6 +31,13 @@ def test_matches_brute_force(corpus):
     assert found == brute_force(texts, 8)
 
 
+def test_short_end_of_a_long_run_goes_too(corpus):
+    lines = [" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 60), ("b", 10), ("c", 10))]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(["own start", *lines, "own end"])), (3, "\n".join(lines[1:]))]
+    found = {r.doc_id: r.text for r in line_runs.remove_repeated_runs(corpus(rows)).collect()}
+    assert found == {1: rows[0][1], 2: "own start\nown end", 3: rows[2][1]}
+
+
 def test_first_copy_stays_and_odd_rows_pass(corpus):
     passage = "\n".join(f"line {i} of a passage that many documents share" for i in range(8))
     rows = [(1, f"own start\n{passage}\nown end"), (2, f"{passage}\nother end"), (3, None), (4, ""), (None, passage), (5, "own start")]
