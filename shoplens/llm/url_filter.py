@@ -3,7 +3,8 @@
 Pages that a rule decides are the labelled examples. Per host, paths form a tree whose
 variable segments become wildcards; templates whose share of blocked pages doesn't
 differ from the rest of their host are merged, and a template is rejected when nearly
-all its labelled pages are blocked, smoothed by what the host as a whole shows.
+all its labelled pages are blocked, smoothed by what the host as a whole shows. A
+template without labelled pages is never rejected, whatever the rest of its host shows.
 """
 
 from __future__ import annotations
@@ -82,8 +83,8 @@ def judge_urls(
 
     The rule's verdict counts where one fits, else the template's. ``purity`` is the
     template's share of blocked pages, smoothed with ``weight`` pages at its host's share,
-    which is itself smoothed with ``weight`` pages at ``prior``. Hosts without labelled
-    pages stay allowed.
+    which is itself smoothed with ``weight`` pages at ``prior``. Templates without labelled
+    pages have no purity and stay allowed.
     """
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     segments = F.split(F.ltrim("path", F.lit("/")), "/")
@@ -118,8 +119,9 @@ def judge_urls(
         F.col("blocked") / F.greatest("labelled", F.lit(1))
         - (F.col("host_blocked") - F.col("blocked")) / F.greatest(others, F.lit(1))
     )
-    alike = (F.col("labelled") == 0) | (others == 0) | (gap <= 1.96 * noise)
-    purity = F.when(alike, host_share).otherwise((F.col("blocked") + weight * host_share) / (F.col("labelled") + weight))
+    alike = (others == 0) | (gap <= 1.96 * noise)
+    own_share = (F.col("blocked") + weight * host_share) / (F.col("labelled") + weight)
+    purity = F.when(F.col("labelled") > 0, F.when(alike, host_share).otherwise(own_share))
     scored = counts.join(hosts, "host").select(*templates, purity.alias("purity"))
     template = F.concat(F.lit("/"), F.array_join(F.filter(F.array(*templates[1:]), lambda t: t != ""), "/"))
     lookup = stored(tree.join(scored, templates).select(*keys, template.alias("template"), "purity"), "url-templates")

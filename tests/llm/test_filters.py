@@ -111,6 +111,13 @@ def test_templates_are_rejected_by_their_labelled_pages(spark):
     assert {tuple(r) for r in found} == {("/ads/*", "block", 60), ("/news/*", "allow", 60)}
 
 
+def test_templates_without_labelled_pages_stay_allowed(spark):
+    urls = [f"http://shop.net/{part}/{i}" for part in ("es", "fr", "en", "de") for i in range(300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    found = url_filter.judge_urls(pages).groupBy("template", "verdict").count().collect()
+    assert {tuple(r) for r in found} == {("/es/*", "block", 300), ("/fr/*", "block", 300), ("/en/*", "allow", 300), ("/de/*", "allow", 300)}
+
+
 def test_site_quality_separates_junk_and_shrinks_sites(corpus, spark):
     chooser = random.Random(4)
     names = [f"word{chooser.randrange(999)}" for _ in range(400)]
