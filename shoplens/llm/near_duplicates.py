@@ -246,27 +246,47 @@ def _cluster_links(members: DataFrame) -> DataFrame:
     """Links inside clusters (cluster, node, n_shingles, shared), whatever their size.
 
     Large clusters are dealt to several tasks, each with the cluster's smallest node. That
-    connects most of them; documents still apart from the main component of their cluster
-    then meet all its parts.
+    connects most near copies; documents still apart then meet all others, two parts of
+    the cluster at a time.
     """
     sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_PART).cast("int").alias("parts"))
     dealt = members.join(sizes, "cluster").withColumn("label", F.col("node"))
     own_part = F.array(F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
 
-    def link(rows: DataFrame, everywhere) -> DataFrame:
-        rows = rows.withColumn("part", F.explode(F.when(everywhere, all_parts).otherwise(own_part)))
+    def link(rows: DataFrame) -> DataFrame:
         return stored(rows.groupBy("cluster", "part").applyInPandas(_link_cluster, EDGES), "links")
 
-    first = link(dealt, F.col("node") == F.col("cluster"))
+    everywhere = F.col("node") == F.col("cluster")
+    first = link(dealt.withColumn("part", F.explode(F.when(everywhere, all_parts).otherwise(own_part))))
     large = stored(dealt.where("parts > 1"), "large-clusters")
     if large.isEmpty():
         return first
     labels = connected_components(first)
     labelled = large.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-    counts = labelled.groupBy("cluster", "label").count()
-    main = counts.groupBy("cluster").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    return first.unionByName(link(labelled.join(main, "cluster"), F.col("label") != F.col("main")))
+    return first.unionByName(link(_pairs_of_parts(labelled)))
+
+
+def _pairs_of_parts(members: DataFrame) -> DataFrame:
+    """Deal large clusters (cluster, node, label, ...) so that unconnected documents meet in some ``part``.
+
+    The main component of a cluster and the documents apart from it are split into pieces
+    of about CLUSTER_PART. Each piece of the latter meets every other piece in a part of
+    its own, so a part holds two pieces; those of the main component needn't meet.
+    """
+    counts = members.groupBy("cluster", "label").count()
+    pieces = counts.groupBy("cluster").agg(
+        F.max_by("label", F.struct("count", "label")).alias("main"),
+        F.ceil((F.sum("count") - F.max("count")) / CLUSTER_PART).alias("apart"),
+        F.ceil(F.max("count") / CLUSTER_PART).alias("joined"),
+    )
+    is_apart, total = F.col("label") != F.col("main"), F.col("apart") + F.col("joined")
+    place = F.xxhash64("node")
+    own = F.when(is_apart, F.pmod(place, F.col("apart"))).otherwise(F.col("apart") + F.pmod(place, F.col("joined")))
+    others = F.sequence(F.lit(0).cast("bigint"), F.when(is_apart, total).otherwise(F.col("apart")) - 1)
+    rows = members.join(pieces.where("apart > 0"), "cluster").withColumn("own", own)
+    rows = rows.withColumn("other", F.explode(others)).where("own <> other")
+    return rows.withColumn("part", F.least("own", "other") * total + F.greatest("own", "other"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

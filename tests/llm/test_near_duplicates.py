@@ -6,7 +6,9 @@ import random
 import re
 from itertools import combinations
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import near_duplicates
 from tests.llm.conftest import ODD_TEXTS
@@ -54,6 +56,26 @@ def test_components_match_all_pairs(corpus, monkeypatch, part):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(texts)
 
 
+def test_large_cluster_without_links_is_spread(spark, monkeypatch):
+    def count_rows(members: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"a": [len(members)], "b": [len(members)]})
+
+    monkeypatch.setattr(near_duplicates, "CLUSTER_PART", 50)
+    monkeypatch.setattr(near_duplicates, "_link_cluster", count_rows)
+    members = spark.range(600).selectExpr("0L cluster", "id node", "9L n_shingles", "binary('') shared")
+    tasks = [r.a for r in near_duplicates._cluster_links(members).collect()]
+    # Parts are dealt by hash, so they differ a little in size.
+    assert max(tasks) < 3 * 50
+
+
+def test_unconnected_documents_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CLUSTER_PART", 10)
+    members = spark.range(60).selectExpr("0L cluster", "id node", "if(id < 25, 0L, id) label")
+    parts = near_duplicates._pairs_of_parts(members).groupBy("part").agg(F.collect_list("node").alias("nodes")).collect()
+    met = {pair for r in parts for pair in combinations(sorted(r.nodes), 2)}
+    assert {(a, b) for a, b in combinations(range(60), 2) if b >= 25} <= met
+
+
 def test_rows_without_id_and_empty_table(corpus):
     text = "one two three four five six seven"
     found = near_duplicates.near_duplicates(corpus([(None, text), (7, text), (9, text), (3, "")])).collect()
