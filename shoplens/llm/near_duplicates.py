@@ -301,14 +301,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = chunks.groupBy("bucket").applyInPandas(_keep_shared, CHUNKS)
     rows = stored(shared.groupBy("batch").applyInPandas(_with_keys, DOCUMENTS), "shingled")
     sets = stored(
-        rows.where("n_shingles > 0 and doc_id is not null")
+        rows.where("n_shingles > 0")
         .groupBy("digest")
         .agg(
             F.min("doc_id").alias("node"),
             F.first("n_shingles").alias("n_shingles"),
             F.first("keys", ignorenulls=True).alias("keys"),
             F.first("shared", ignorenulls=True).alias("shared"),
-        ),
+        )
+        # Only now, since the keys of equal sets may stand in a row without an id.
+        .where("node is not null"),
         "shingle-sets",
     )
     keyed = sets.where("keys is not null").select("node", F.explode("keys").alias("key"))

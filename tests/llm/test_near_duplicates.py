@@ -81,3 +81,10 @@ def test_rows_without_id_and_empty_table(corpus):
     found = near_duplicates.near_duplicates(corpus([(None, text), (7, text), (9, text), (3, "")])).collect()
     assert sorted((r.doc_id or -1, r.n_shingles, r.component_id) for r in found) == [(-1, 3, 7), (3, 0, 3), (7, 3, 7), (9, 3, 7)]
     assert near_duplicates.near_duplicates(corpus([])).count() == 0
+
+
+def test_copy_without_id_leaves_links_to_the_others(corpus):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = corpus([(None, text), (7, text), (4, f"{text} more")]).coalesce(1)
+    found = near_duplicates.near_duplicates(rows).collect()
+    assert {r.doc_id: r.component_id for r in found} == {None: 4, 7: 4, 4: 4}
