@@ -19,8 +19,9 @@ from shoplens.llm.storage import stored
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject what the classifier and the document's source mark as junk."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scores = site_quality.site_scores(docs, labels, F.col("source"), F.col("lang"))
-    return without(docs, scores.where(~F.col("kept")))
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("document"))
+    scores = site_quality.site_scores(rows, labels, F.col("source"), F.col("lang"), carried=("document",))
+    return scores.where("kept").select("document.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

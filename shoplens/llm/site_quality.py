@@ -90,15 +90,17 @@ def _shrinkage(sites: DataFrame) -> tuple[float, float]:
     return mean, min(max(chance / max(between, 1e-9), 1.0), 10_000.0)
 
 
-def site_scores(docs: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
+def site_scores(docs: DataFrame, labels: DataFrame, host: Column, path: Column, carried: tuple[str, ...] = ()) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text): doc_id, evidence, site_rate, score, kept.
 
     ``labels`` has doc_id and quality (1 good, 0 bad). ``score`` is the probability that
     the document is good, ``kept`` whether it is at least one half. NULL hosts and paths
-    are sites of their own; a NULL text is an empty one.
+    are sites of their own; a NULL text is an empty one. The columns of ``docs`` named in
+    ``carried`` follow in the result.
     """
     bins = measurements()
-    measured = stored(docs.select("doc_id", host.alias("host"), path.alias("path"), *[c.alias(n) for n, c in bins.items()]), "quality")
+    binned = [c.alias(n) for n, c in bins.items()]
+    measured = stored(docs.select("doc_id", host.alias("host"), path.alias("path"), *binned, *carried), "quality")
     table = evidence_table(measured, labels)
 
     def looked_up(name: str) -> Column:
@@ -129,4 +131,5 @@ def site_scores(docs: DataFrame, labels: DataFrame, host: Column, path: Column)
     total = F.col("evidence") + log_odds(F.col("site_rate")) - log_odds(F.lit(mean))
     score = 1 / (1 + F.exp(-total))
     same_site = F.col("host").eqNullSafe(F.col("site")) & F.col("path").eqNullSafe(F.col("branch"))
-    return judged.join(rates, same_site).select("doc_id", "evidence", "site_rate", score.alias("score"), (score >= 0.5).alias("kept"))
+    verdict = [score.alias("score"), (score >= 0.5).alias("kept")]
+    return judged.join(rates, same_site).select("doc_id", "evidence", "site_rate", *verdict, *carried)

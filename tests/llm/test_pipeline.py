@@ -18,6 +18,17 @@ def test_stages_keep_columns_and_drop_copies(spark, corpus, sf0001):
     assert {r.doc_id for r in kept.collect()} == {2, 6}
 
 
+def test_classifier_rejects_junk_without_id(spark, corpus, scratch):
+    good = [" ".join(f"word{i * k % 97}" for k in range(60)) for i in range(1, 41)]
+    junk = [" ".join(f"x{i * k % 97}###" for k in range(60)) for i in range(1, 41)]
+    rows = [*enumerate(good), *enumerate(junk, 100), (None, good[0]), (None, junk[0])]
+    docs = corpus(rows).selectExpr("doc_id", "text", "'en' lang", "'s' source", "1L n_chars")
+    docs.where("doc_id is not null").selectExpr("doc_id", "int(doc_id < 100) quality").write.parquet(f"{scratch}/labels.parquet")
+    kept = corpus_pipeline.keep_good_documents(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted([*good, good[0]])
+
+
 def test_runs_over_a_folder_with_odd_rows(spark, odd_dir):
     pieces = corpus_pipeline.run(spark, odd_dir)
     assert pieces.count() > 300
