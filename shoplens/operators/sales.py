@@ -222,9 +222,9 @@ def orphan_order_items(order_items: DataFrame, shop_orders: DataFrame, products:
     """Order lines whose order or product is NULL or absent, with one flag for each.
 
     Each reference table is reduced to its set of distinct ids first. Lines meet
-    those id sets through :func:`shoplens.operators.joins.lookup_join`, so the
-    bestseller's lines are joined against a broadcast of its own id instead of
-    all landing in one shuffle partition, and lines with NULL ids skip the join.
+    those id sets through :func:`shoplens.operators.joins.lookup_join`, which deals
+    the bestseller's lines to several tasks, each with a copy of its id, and spreads
+    lines with NULL ids.
     """
     order_ids = (
         shop_orders.where(F.col("order_id").isNotNull())

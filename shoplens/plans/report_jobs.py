@@ -37,7 +37,7 @@ def report_suite(
     as_of: dt.datetime | None = None,
 ) -> DataFrame:
     """Computes and stores the eight reports for ``run_date``; returns rows stored per report."""
-    as_of = as_of or dt.datetime.now()
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)  # with its zone, which may differ from the session's
     c = customers.select(*CUSTOMER_REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     p = products.select(*PRODUCT_REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -20,7 +20,8 @@ def read_raw(spark: SparkSession, folder: str, table: str, layout: Layout | None
     """Reads ``<folder>/<table>.parquet`` with the table's declared schema."""
     layout = layout or RAW_LAYOUTS[table]
     path = table_path(folder, table)
-    missing = [c for c in layout.names if c not in spark.read.parquet(path).columns]
+    stored = set(spark.read.parquet(path).columns)  # one schema read, not one per column
+    missing = [c for c in layout.names if c not in stored]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     return spark.read.schema(layout.struct()).parquet(path)

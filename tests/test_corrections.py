@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import as_of_column
 from shoplens.operators import inventory, quality
+from shoplens.plans import report_jobs
 from shoplens.schemas import ORDERS
 from shoplens.sources import raw
+from shoplens.sources.report_store import ReportStore
 from shoplens.streaming import jobs
 
 
@@ -43,6 +45,28 @@ def test_a_renamed_column_is_an_error(spark, sf0001, scratch):
         raw.customers(spark, scratch)
 
 
+def test_opening_a_raw_table_reads_its_schema_once(spark, sf0001):
+    spark.sparkContext.setJobGroup("open-raw-table", "")
+    try:
+        raw.customers(spark, sf0001)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("open-raw-table")) <= 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_reports_without_an_instant_carry_the_present(spark, sf0001, scratch):
+    """The machine runs in one zone, the session in another."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        store, day = ReportStore(spark, scratch), dt.date(2025, 9, 1)
+        report_jobs.report_suite(spark, raw.customers(spark, sf0001), raw.products(spark, sf0001), day, store)
+        stamped = store.read("customer_profile", day).select(F.unix_timestamp("analysis_timestamp")).first()[0]
+        assert abs(dt.datetime.now().timestamp() - stamped) < 600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_a_stopped_compaction_is_ignored(spark, scratch):
     log, snapshots = f"{scratch}/log", f"{scratch}/snapshots"
     jobs.change_log_writer(log)(spark.range(12).select(F.col("id").alias("k"), F.lit(1).alias("v")), 0)
