@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
+    alignment,
     byte_pairs,
     digest_index,
+    lexical_search,
     line_runs,
+    main_text,
     near_duplicates,
     packing,
     rule_ledger,
@@ -91,3 +94,20 @@ def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by shared five-word shingles, directly or through others."""
     return near_duplicates.near_duplicates(documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every crawled page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return main_text.main_texts(pages, main_text.fit(pages))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, for instance to find leaked ones."""
+    return lexical_search.ranked_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer align in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.alignment_summary(documents(spark, folder), *files)
