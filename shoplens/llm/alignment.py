@@ -14,7 +14,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,29 +27,34 @@ from tokenizers import Tokenizer
 
 from shoplens.llm.storage import stored
 
-PIECE_ENDS = re.compile(r"(?<=\S)(?=[ \n])|(?<=\S\n)(?=\S)")
-REMEMBERED = 200_000  # pieces that a worker remembers before it starts afresh
+# A word with the white space before it, and further words after white space of other kinds.
+PIECES = re.compile(r"\n(?=\S)|\s*+\S++(?:[^\S \n]\s*+\S++)*+(?:[^\S \n]\s*+\Z)?|\s+")
+WORD = re.compile(r" ?\S+")
+REMEMBERED = 300_000  # pieces that a worker remembers before it starts afresh
 
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, links binary"
 PAIRS = "a bigint, b bigint, links bigint"
 BEST = "n_best bigint, count_sum bigint"
 
-Tokens = tuple[list[int], list[int]]  # ids, and the byte offset at which each ends
 
+def common_cuts(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[int]]:
+    """Where to cut two token lists, given the byte at which each token ends, so that both cuts lie at the same byte."""
+    after_a = dict(zip(a_ends, range(1, len(a_ends) + 1)))
+    after_b = dict(zip(b_ends, range(1, len(b_ends) + 1)))
+    ends = sorted(after_a.keys() & after_b.keys())
+    return [after_a[e] for e in ends], [after_b[e] for e in ends]
 
-def align(first: Tokens, second: Tokens) -> tuple[list[Tokens], list[tuple[int, int]]]:
-    """Groups of ids between common ends, and the pairs of ids that end together."""
-    (a, a_ends), (b, b_ends) = first, second
-    after_a = {end: i for i, end in enumerate(a_ends, 1)}
-    after_b = {end: i for i, end in enumerate(b_ends, 1)}
-    groups, links, i, j = [], [], 0, 0
-    for end in sorted(after_a.keys() & after_b.keys()):
-        x, y = after_a[end], after_b[end]
-        groups.append((a[i:x], b[j:y]))
-        closing = [q for q, e in zip(b[j:y], b_ends[j:y]) if e == end]
-        links += [(p, q) for p, e in zip(a[i:x], a_ends[i:x]) if e == end for q in closing]
+
+def shown_groups(a: list[int], b: list[int], cuts_a: list[int], cuts_b: list[int]) -> list[str]:
+    """The groups of ids between cuts, written like ``5,6|7``."""
+    shown, i, j = [], 0, 0
+    for x, y in zip(cuts_a, cuts_b):
+        if x - i == 1 == y - j:
+            shown.append(f"{a[i]}|{b[j]}")
+        else:
+            shown.append(f"{','.join(map(str, a[i:x]))}|{','.join(map(str, b[j:y]))}")
         i, j = x, y
-    return groups, links
+    return shown
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -69,33 +76,52 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=piece_file)
         alphabet = byte_level_alphabet()
-        self.a_bytes = {
-            i: bytes(alphabet[c] for c in token) if alphabet.keys() >= set(token) else token.encode()
-            for token, i in self.a.get_vocab().items()
-        }
+        spelt = {i: bytes(alphabet[c] for c in t) if alphabet.keys() >= set(t) else t.encode() for t, i in self.a.get_vocab().items()}
+        self.a_bytes = [spelt.get(i, b"") for i in range(max(spelt) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
         if any(re.search("[^▁]▁|\n", p) for p in pieces):
             raise ValueError("the model has tokens that reach across a blank or a line break")
+        self.line_break = self.a.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, tuple | None] = {}
 
     def _learn(self, pieces: list[str]) -> None:
-        """Align new pieces; ``None`` marks those whose tokens don't spell them."""
-        # A line break is always a token of its own, and keeps the model from adding a blank.
-        encoded_b = self.b.encode(["\n" + p for p in pieces], num_threads=1)
-        for piece, a, b in zip(pieces, self.a.encode_batch_fast(pieces, add_special_tokens=False), encoded_b):
-            a, b, text = a.ids, b[2:], piece.encode()
-            spelt_a, spelt_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if b"".join(spelt_a) != text or b"".join(spelt_b) != text:
-                self.known[piece] = None
-                continue
-            ends = [np.cumsum([len(s) for s in spelt]).tolist() for spelt in (spelt_a, spelt_b)]
-            groups, links = align((a, ends[0]), (b, ends[1]))
-            shown = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-            codes = np.array([self.code(p, q) for p, q in links], "<u8").tobytes()
-            self.known[piece] = len(a), len(b), len(groups), shown, codes
+        """Align new pieces, plain words all at once."""
+        words = [p for p in pieces if WORD.fullmatch(p)]
+        if words:
+            self._align_lines(words)
+        for piece in set(pieces).difference(words):
+            self._align_lines([piece])
+
+    def _align_lines(self, pieces: list[str]) -> None:
+        """Align pieces encoded as lines of one text; ``None`` marks those whose tokens don't spell them.
+
+        A line break is always a token of its own, and keeps the second tokenizer from adding a blank.
+        """
+        lines = "\n" + "\n".join(pieces)
+        if len(pieces) == 1:  # on its own, since it may hold white space that the line break would join
+            a = self.line_break + self.a.encode(pieces[0], add_special_tokens=False).ids
+        else:
+            a = self.a.encode(lines, add_special_tokens=False).ids
+        b = self.b.encode(lines)[1:]
+        spelt_a, spelt_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        if not b"".join(spelt_a) == b"".join(spelt_b) == lines.encode():
+            if len(pieces) == 1:
+                self.known[pieces[0]] = None
+            else:
+                for piece in pieces:
+                    self._align_lines([piece])
+            return
+        cuts_a, cuts_b = common_cuts(list(accumulate(map(len, spelt_a))), list(accumulate(map(len, spelt_b))))
+        shown = shown_groups(a, b, cuts_a, cuts_b)
+        # Tokens have at least one byte each, so of every group just the last two end together.
+        codes = array("Q", [self.code(a[x - 1], b[y - 1]) for x, y in zip(cuts_a, cuts_b)]).tobytes()
+        breaks = [0] if len(pieces) == 1 else [g for g, group in enumerate(shown) if group == shown[0]]
+        for piece, g, end in zip(pieces, breaks, [*breaks[1:], len(shown)]):
+            n_a, n_b = cuts_a[end - 1] - cuts_a[g], cuts_b[end - 1] - cuts_b[g]
+            self.known[piece] = n_a, n_b, end - g - 1, ";".join(shown[g + 1 : end]), codes[8 * g + 8 : 8 * end]
 
     def code(self, a: int, b: int) -> int:
         return a * len(self.b_bytes) + b
@@ -103,7 +129,7 @@ class Aligner:
     def aligned(self, text: str | None) -> tuple:
         """The columns ``ALIGNED`` of one text, which starts with a blank for both tokenizers."""
         if text:
-            pieces = PIECE_ENDS.split(" " + text)
+            pieces = PIECES.findall(" " + text)
             new = list(set(pieces).difference(self.known))
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()

@@ -86,9 +86,3 @@ def test_ids_beside_null_and_empty_table(corpus):
     found = alignment.alignment_summary(corpus(rows).coalesce(1), *map(tokenizer_file, FILES)).collect()
     assert sorted((r.doc_id or 0, r.n_links) for r in found) == [(0, 0), (0, 2), (2**60 + 1, 2)]
     assert alignment.alignment_summary(corpus([]), *map(tokenizer_file, FILES)).count() == 0
-
-
-def test_tokens_without_bytes_join_the_links_at_their_end():
-    groups, links = alignment.align(([1, 2, 3], [2, 2, 5]), ([7, 8], [2, 5]))
-    assert groups == [([1, 2], [7]), ([3], [8])]
-    assert links == [(1, 7), (2, 7), (3, 8)]
