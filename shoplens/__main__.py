@@ -1,6 +1,6 @@
 """Run one query or job over a landing folder from the command line.
 
-    python -m shoplens QUERY LANDING_FOLDER [--output PATH] [--master URL] [--show N]
+    python -m shoplens QUERY LANDING_FOLDER [--output PATH] [--warehouse PATH] [--master URL] [--show N]
 
 With ``--output`` the result is written there as Parquet (the folder must not
 exist); otherwise the first ``--show`` rows are printed. Jobs that write keep
@@ -11,7 +11,17 @@ from __future__ import annotations
 
 import argparse
 
-from shoplens.plans import inventory, loading, merging, order_analytics, orders, partitions, report_jobs, reports
+from shoplens.plans import (
+    inventory,
+    lasting_warehouse,
+    loading,
+    memory_reports,
+    order_analytics,
+    orders,
+    partitions,
+    report_jobs,
+    reports,
+)
 from shoplens.session import build_session
 
 COMMANDS = {
@@ -73,21 +83,34 @@ COMMANDS = {
     "partition_orders": partitions.partition_orders,
     "partition_order_items": partitions.partition_order_items,
     "pruned_orders_read": partitions.run_pruned_orders_read,
-    "merge_order_updates": merging.run_merge_order_updates,
+    "memory_table": memory_reports.run_memory_table,
+    "fulfilment_times": orders.fulfilment_times,
     "order_analytics_suite": order_analytics.run_order_analytics_suite,
 }
 
+# Jobs on a warehouse that stays where --warehouse says.
+WAREHOUSE_COMMANDS = {
+    "load_partitioned_warehouse": lasting_warehouse.run_load_partitioned_warehouse,
+    "reports_from_warehouse": lasting_warehouse.run_reports_from_warehouse,
+}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shoplens", description=__doc__.splitlines()[0])
-    parser.add_argument("query", choices=sorted(COMMANDS))
+    parser.add_argument("query", choices=sorted(COMMANDS | WAREHOUSE_COMMANDS))
     parser.add_argument("folder", help="landing folder holding <table>.parquet files")
     parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--warehouse", help="folder of the lasting warehouse, for jobs that keep one")
     parser.add_argument("--master", help="Spark master URL, e.g. local[8]")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
+    if args.warehouse and args.query not in WAREHOUSE_COMMANDS:
+        parser.error(f"{args.query} keeps no warehouse")
     spark = build_session(args.master)
-    result = COMMANDS[args.query](spark, args.folder)
+    if args.query in WAREHOUSE_COMMANDS:
+        result = WAREHOUSE_COMMANDS[args.query](spark, args.folder, args.warehouse)
+    else:
+        result = COMMANDS[args.query](spark, args.folder)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

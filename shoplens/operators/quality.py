@@ -65,8 +65,15 @@ def order_items_quality(order_items: DataFrame) -> DataFrame:
 
 
 def repeated_ids(df: DataFrame, table_name: str, key: str) -> DataFrame:
-    """Non-NULL ids held by two or more rows, with their row count and number of distinct rows."""
-    per_row = distinct_rows(df.where(F.col(key).isNotNull()))
+    """Non-NULL ids held by two or more rows, with their row count and number of distinct rows.
+
+    Rows are told apart by a 128-bit fingerprint, so the shuffle carries 24 bytes a row
+    instead of all columns.
+    """
+    # Hashes pass over NULLs, so the places of NULLs are hashed too.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in df.columns])
+    halves = [F.xxhash64(F.lit(half), nulls, *df.columns).alias(f"half_{half}") for half in (0, 1)]
+    per_row = df.where(F.col(key).isNotNull()).select(key, *halves).groupBy(key, "half_0", "half_1").agg(F.count("*").alias("n"))
     return (
         per_row.groupBy(key)
         .agg(F.sum("n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -25,6 +25,7 @@ from shoplens.operators.reconcile import multiset_reconciliation
 from shoplens.operators.validation import split_by_width, width_counts, width_violations
 from shoplens.schemas import PROBE, RAW_LAYOUTS, WAREHOUSE_TABLES, Column, Layout
 from shoplens.sources import catalog, raw
+from shoplens.sources.table_log import Entry, TableLog
 from shoplens.session import new_run_folder
 
 LOAD_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint, table_rows bigint"
@@ -87,6 +88,11 @@ def load_table(spark: SparkSession, warehouse: Warehouse, raw_name: str, rows: D
         catalog.append_rows(spark, table, valid)
         catalog.append_rows(spark, quarantine, rejected)
     table_rows = spark.table(table).count()
+    # A later session finds the tables by their location, long after this one's catalog has gone.
+    folders = {name: table, f"{name}_quarantine": quarantine}
+    TableLog(spark, warehouse.root).record(
+        Entry(n, catalog.table_location(spark, t), replaces=True) for n, t in folders.items()
+    )
     return (name, rows_read, rows_read - rows_bad, rows_bad, table_rows)
 
 
@@ -100,6 +106,12 @@ def load_warehouse(
     return spark.createDataFrame(results, LOAD_SCHEMA)
 
 
+def open_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of a warehouse table that any earlier run has stored under ``root``."""
+    raw_name = next(r for r, n in WAREHOUSE_TABLES.items() if n == name)
+    return TableLog(spark, root).read(name, RAW_LAYOUTS[raw_name].struct())
+
+
 def ingest(spark: SparkSession, warehouse: Warehouse, raw_name: str, rows: DataFrame) -> DataFrame:
     """Appends valid rows of one raw table, quarantines the rest, and lists every too-long value."""
     layout = RAW_LAYOUTS[raw_name]
@@ -204,7 +216,7 @@ def run_verified_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _too_long_sql(layout: Layout) -> str:
+def too_long_sql(layout: Layout) -> str:
     checks = [
         f"coalesce(length(rtrim({name}, ' ')) > {width}, false)" for name, width in layout.widths.items()
     ]
@@ -217,7 +229,7 @@ def _load_counts_sql(raw_name: str) -> str:
 SELECT '{WAREHOUSE_TABLES[raw_name]}' AS table_name, count(*) AS rows_read,
        count(*) FILTER (WHERE NOT bad) AS rows_loaded, count(*) FILTER (WHERE bad) AS rows_quarantined,
        count(*) FILTER (WHERE NOT bad) AS table_rows
-FROM (SELECT ({_too_long_sql(layout)}) AS bad FROM {raw_name})
+FROM (SELECT ({too_long_sql(layout)}) AS bad FROM {raw_name})
 """
 
 
@@ -247,5 +259,5 @@ VERIFIED_LOAD_SQL = f"""
 SELECT count(*) AS rows_read, count(*) FILTER (WHERE bad) AS rows_rejected,
        count(*) FILTER (WHERE NOT bad) AS rows_written, count(*) FILTER (WHERE NOT bad) AS rows_back,
        0::BIGINT AS missing_rows, 0::BIGINT AS extra_rows
-FROM (SELECT ({_too_long_sql(PROBE)}) AS bad FROM smoke_rows)
+FROM (SELECT ({too_long_sql(PROBE)}) AS bad FROM smoke_rows)
 """

@@ -1,15 +1,13 @@
 """Merging batches of the order feed into a current-orders table, restartably.
 
-The table is a series of immutable version folders plus a commit log
-``<root>/_commits`` of (batch_id, path). Merging batch ``b`` reads the last
-committed version, keeps per order the winner of the feed ranking among the
-stored row and the batch's rows (the same comparison as
-:func:`shoplens.operators.current.orders_latest_state`), writes a new
-version and appends its commit record. A batch at or below the last
-committed batch id is skipped, so a restarted run resumes after the last
-committed batch and reapplying a batch changes nothing. Since the ranking is
-a maximum, the final table does not depend on how the feed was cut into
-batches.
+The table is cut into ranges of order ids, each with a folder of its own. A batch reads and
+rewrites only the ranges that its orders fall into; all others keep their files. One record in
+the table's log then shows the new folders together with the batch's number, so a restarted
+run skips what it has merged and a run that stops part-way leaves the table as it was.
+
+Per order the winner of the feed ranking stays (the same comparison as
+:func:`shoplens.operators.current.orders_latest_state`). Since the ranking is a maximum, the
+final table does not depend on how the feed was cut into batches.
 """
 
 from __future__ import annotations
@@ -21,90 +19,50 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.current import orders_latest_state
 from shoplens.schemas import ORDERS
-from shoplens.session import new_run_folder, run_token
-from shoplens.sources import raw
+from shoplens.session import run_token
+from shoplens.sources.table_log import Entry, TableLog
 
-COMMIT_SCHEMA = "batch_id bigint, path string"
+# Order ids per range. Wider ranges mean fewer folders, narrower ones less to rewrite.
+RANGE_IDS = 10_000_000
 
 
 class CurrentOrdersTable:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, range_ids: int = RANGE_IDS):
+        self.spark, self.root, self.range_ids = spark, root.rstrip("/"), range_ids
+        self.log = TableLog(spark, root)
 
-    @property
-    def commit_log(self) -> str:
-        return f"{self.root}/_commits"
+    def folders(self) -> dict[str, str]:
+        """The current folder of each range of order ids."""
+        return {r.table_name: r.path for r in self.log.entries().select("table_name", "path").collect()}
 
-    def last_commit(self) -> tuple[int, str] | None:
-        """(batch_id, path) of the last committed batch, or None before the first."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.commit_log)
-            rows = log.agg(F.max(F.struct("batch_id", "path")).alias("c")).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return None
-            raise
-        c = rows[0].c
-        return None if c is None else (c.batch_id, c.path)
+    def _rows(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], ORDERS.struct())
+        return self.spark.read.schema(ORDERS.struct()).parquet(*paths)
 
     def read(self) -> DataFrame:
-        last = self.last_commit()
-        if last is None:
-            return self.spark.createDataFrame([], ORDERS.struct())
-        return self.spark.read.schema(ORDERS.struct()).parquet(last[1])
+        return self._rows(list(self.folders().values()))
 
     def merge(self, batch_id: int, batch: DataFrame) -> bool:
-        """Merges one batch; returns False when it was already committed."""
-        last = self.last_commit()
-        if last is not None and batch_id <= last[0]:
+        """Merges one batch; returns False when it was merged before."""
+        last = self.log.entries().agg(F.max("batch_id")).first()[0]
+        if last is not None and batch_id <= last:
             return False
-        stored = self.read()
+        id_range = F.floor(F.col("order_id") / self.range_ids).cast("string")
+        touched = [r[0] for r in batch.where("order_id is not null").select(id_range).distinct().collect()]
+        current = self.folders()
+        stored = self._rows([current[r] for r in touched if r in current])
         merged = orders_latest_state(stored.unionByName(batch.select(*ORDERS.names)))
-        path = f"{self.root}/versions/{batch_id:012d}-{run_token()}"
-        merged.write.mode("errorifexists").parquet(path)
-        commit = self.spark.createDataFrame([(batch_id, path)], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.commit_log}/{batch_id:012d}-{run_token()}")
+        folder = f"{self.root}/batches/{batch_id:012d}-{run_token()}"
+        # Sorted ranges of ids, so that a folder gets few files.
+        merged.withColumn("range", id_range).repartitionByRange("order_id").write.partitionBy("range").parquet(folder)
+        self.log.record(Entry(r, f"{folder}/range={r}", replaces=True, batch_id=batch_id) for r in touched)
         return True
 
 
-def arrival_batches(df: DataFrame, batches: int) -> DataFrame:
-    """Adds ``batch``: consecutive, roughly equal slices of the input in file (arrival) order.
-
-    A row's position is its partition's offset plus its index within the
-    partition; the offsets come from one small aggregate of per-partition
-    counts (one row per input partition), so no task ever sees all rows.
-    """
-    spark = df.sparkSession
-    with_pos = df.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
-    counts = sorted((r["_part"], r["count"]) for r in with_pos.groupBy("_part").count().collect())
-    offsets, total = [], 0
-    for part, n in counts:
-        offsets.append((part, total))
-        total += n
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset bigint")
-    position = F.col("_offset") + (F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), 33))
-    batch = F.floor(position * F.lit(batches) / F.lit(max(total, 1))).cast("int")
-    return (
-        with_pos.join(F.broadcast(offset_df), "_part")
-        .withColumn("batch", batch)
-        .drop("_part", "_id", "_offset")
-    )
-
-
 def merge_order_updates(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], root: str) -> DataFrame:
     """Merges each (batch_id, rows) in order into the current-orders table at ``root``."""
     table = CurrentOrdersTable(spark, root)
     for batch_id, rows in batches:
         table.merge(batch_id, rows)
     return table.read()
-
-
-# The runnable version cuts the raw feed into this many consecutive batches.
-RUN_BATCHES = 4
-
-
-def run_merge_order_updates(spark: SparkSession, folder: str) -> DataFrame:
-    feed = arrival_batches(raw.shop_orders(spark, folder), RUN_BATCHES)
-    batches = ((b, feed.where(F.col("batch") == b).drop("batch")) for b in range(RUN_BATCHES))
-    return merge_order_updates(spark, batches, new_run_folder(spark, "merge_order_updates"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import current as cur
-from shoplens.operators import orders, quality, sales
+from shoplens.operators import fulfilment, orders, quality, sales
 from shoplens.plans.sqlparts import (
     customer_view_cte,
     latest_orders_cte,
@@ -55,6 +55,11 @@ def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_total_reconciliation(_current(spark, folder, "total_amount"), raw.order_items(spark, folder))
 
 
+def fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
+    current = _current(spark, folder, "order_date", "shipping_country", "order_timestamp")
+    return fulfilment.fulfilment_times(current, raw.read_raw(spark, folder, "shipments"))
+
+
 def orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
     return sales.orphan_order_items(
         raw.order_items(spark, folder), raw.shop_orders(spark, folder), raw.products(spark, folder)
@@ -223,6 +228,21 @@ SELECT o.order_id, o.total_amount, coalesce(l.line_count, 0) AS line_count,
 FROM current_orders o LEFT JOIN lines l ON o.order_id = l.order_id
 """
 
+FULFILMENT_TIMES_SQL = f"""
+WITH {latest_orders_cte()},
+parcels AS (SELECT order_id, min(shipped_at) AS shipped_at,
+                   CASE WHEN count(*) = count(delivered_at) THEN max(delivered_at) END AS delivered_at
+            FROM shipments GROUP BY 1),
+waits AS (SELECT {month_sql("order_date")} AS month, shipping_country, shipped_at, delivered_at,
+                 (epoch_us(shipped_at) - epoch_us(order_timestamp)) / 3600000000 AS ship,
+                 (epoch_us(delivered_at) - epoch_us(order_timestamp)) / 3600000000 AS delivery
+          FROM current_orders LEFT JOIN parcels USING (order_id))
+SELECT month, shipping_country, count(*) AS orders, count(shipped_at) AS shipped_orders, count(delivered_at) AS delivered_orders,
+       quantile_disc(ship, 0.5) AS ship_hours_p50, quantile_disc(delivery, 0.5) AS delivery_hours_p50,
+       quantile_disc(delivery, 0.9) AS delivery_hours_p90
+FROM waits GROUP BY 1, 2
+"""
+
 ORPHAN_ORDER_ITEMS_SQL = """
 WITH o AS (SELECT DISTINCT order_id FROM shop_orders WHERE order_id IS NOT NULL),
 p AS (SELECT DISTINCT product_id FROM products WHERE product_id IS NOT NULL),

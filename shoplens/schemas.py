@@ -151,6 +151,17 @@ PROBE = Layout(
     key="id",
 )
 
+SHIPMENTS = Layout(
+    "shipments",
+    (
+        Column("shipment_id", BIGINT),
+        Column("order_id", BIGINT),
+        Column("shipped_at", TIMESTAMP_NTZ),
+        Column("delivered_at", TIMESTAMP_NTZ),
+    ),
+    key="shipment_id",
+)
+
 # Raw landing files and the layout each one is read with. The order feed lands
 # as ``shop_orders`` and is loaded into the warehouse table ``orders``.
 RAW_LAYOUTS: dict[str, Layout] = {
@@ -159,6 +170,7 @@ RAW_LAYOUTS: dict[str, Layout] = {
     "shop_orders": ORDERS,
     "order_items": ORDER_ITEMS,
     "smoke_rows": PROBE,
+    "shipments": SHIPMENTS,
 }
 
 # Warehouse table name for each raw landing table.

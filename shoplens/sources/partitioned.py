@@ -64,12 +64,16 @@ def accepted_rows(df: DataFrame, spec: PartitionSpec) -> DataFrame:
     return df.where(keep)
 
 
+def range_by_partition(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Rows in ranges of the partition keys and a row hash, as the module describes."""
+    writers = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(writers, *keys, F.xxhash64(*rows.columns))
+
+
 def write_partitioned(spark: SparkSession, df: DataFrame, spec: PartitionSpec, table: str, location: str) -> None:
     """Writes every accepted row under partition folders and registers the table with its partitions."""
     rows = accepted_rows(df.select(*spec.layout.names), spec).select("*", *spec.derived_columns())
-    writers = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    clustered = rows.repartitionByRange(writers, *spec.keys, F.xxhash64(*rows.columns))
-    clustered.write.mode("errorifexists").partitionBy(*spec.keys).parquet(location)
+    range_by_partition(rows, spec.keys).write.mode("errorifexists").partitionBy(*spec.keys).parquet(location)
     catalog.create_table(
         spark, table, spec.layout, location, extra_columns=spec.extra_ddl(), partitioned_by=spec.keys
     )

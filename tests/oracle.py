@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("customers", "products", "shop_orders", "order_items", "smoke_rows")
+RAW_TABLES = ("customers", "products", "shop_orders", "order_items", "smoke_rows", "shipments")
 
 
 def duck_rows(folder: str, sql: str) -> list[tuple]:

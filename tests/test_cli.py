@@ -17,4 +17,4 @@ def test_cli_writes_a_query_result(spark, sf0001, scratch):
 
 
 def test_cli_knows_every_folder_query():
-    assert {"load_warehouse", "report_suite", "merge_order_updates", "orders_latest_state"} <= set(COMMANDS)
+    assert {"load_warehouse", "report_suite", "memory_table", "orders_latest_state"} <= set(COMMANDS)

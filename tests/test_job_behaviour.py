@@ -165,14 +165,12 @@ def test_merge_is_restartable_and_batching_free(spark, sf001, scratch):
 
     feed = raw.shop_orders(spark, sf001)
     expected = orders_latest_state(feed)
-    cut = merging.arrival_batches(feed, 5)
-    assert cut.groupBy("batch").count().count() == 5
-    batches = [(b, cut.where(F.col("batch") == b).drop("batch")) for b in range(5)]
+    part = F.pmod(F.xxhash64("order_id", "updated_at"), F.lit(5))
+    batches = [(b, feed.where(part == b)) for b in range(5)]
     root = f"{scratch}/current"
     # Stop after three batches, then restart with all five: the first three are skipped.
     merging.merge_order_updates(spark, batches[:3], root)
     table = merging.CurrentOrdersTable(spark, root)
-    assert table.last_commit()[0] == 2
     assert table.merge(1, batches[1][1]) is False
     final = merging.merge_order_updates(spark, batches, root)
     counts = multiset_reconciliation_counts(expected, final)
@@ -182,16 +180,16 @@ def test_merge_is_restartable_and_batching_free(spark, sf001, scratch):
     assert counts["missing_rows"] == 0 and counts["extra_rows"] == 0
 
 
-def test_arrival_batches_are_consecutive_slices(spark):
-    df = spark.createDataFrame([(i,) for i in range(1000)], "pos long").repartition(1).coalesce(1)
-    spread = spark.createDataFrame([(i,) for i in range(1000)], "pos long")
-    for frame in (df, spread):
-        cut = merging.arrival_batches(frame, 4).collect()
-        by_batch: dict[int, list[int]] = {}
-        for r in cut:
-            by_batch.setdefault(r.batch, []).append(r.pos)
-        assert sorted(by_batch) == [0, 1, 2, 3]
-        assert sum(len(v) for v in by_batch.values()) == 1000
-        ranges = [(min(v), max(v)) for _, v in sorted(by_batch.items())]
-        assert all(hi < lo for (_, hi), (lo, _) in zip(ranges, ranges[1:])), ranges
-        assert all(max(v) - min(v) + 1 == len(v) for v in by_batch.values())
+def test_a_merge_leaves_other_ranges_alone(spark, sf0001, scratch):
+    from shoplens.sources import raw
+
+    feed = raw.shop_orders(spark, sf0001).where("order_id is not null")
+    table = merging.CurrentOrdersTable(spark, scratch, range_ids=100)
+    table.merge(0, feed)
+    before = table.folders()
+    assert len(before) > 3
+    table.merge(1, feed.where("order_id between 100 and 199").withColumn("updated_at", F.lit("2030-01-01").cast("timestamp_ntz")))
+    after = table.folders()
+    assert {r for r in before if before[r] != after[r]} == {"1"}
+    assert table.read().where("updated_at = '2030-01-01'").count() == table.read().where("order_id between 100 and 199").count()
+    assert table.read().count() == feed.select("order_id").distinct().count()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import loading, merging, orders, partitions, report_jobs
+from shoplens.plans import loading, orders, partitions, report_jobs
 from tests.conftest import data_root
 from tests.oracle import compare
 
@@ -24,7 +24,6 @@ CASES = [
     ("report_suite", report_jobs.run_report_suite, report_jobs.REPORT_SUITE_SQL),
     ("report_suite_rerun", report_jobs.run_report_suite_rerun, report_jobs.REPORT_SUITE_RERUN_SQL),
     ("export_reports", report_jobs.run_export_reports, report_jobs.EXPORT_REPORTS_SQL),
-    ("merge_order_updates", merging.run_merge_order_updates, orders.ORDERS_LATEST_STATE_SQL),
 ]
 
 

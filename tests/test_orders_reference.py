@@ -12,6 +12,7 @@ CASES = [
     ("orders_latest_state", False),
     ("order_version_history", False),
     ("products_bought_together", False),
+    ("fulfilment_times", False),
     ("customer_current_view", False),
     ("product_current_view", False),
     ("order_total_reconciliation", False),
