@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.encoding import REMEMBERED, WHITE_SPACE, Encoder
+from shoplens.llm.workers import map_documents
 
 # How a text splits before merging: contractions, words, numbers, other signs, white space.
 PATTERN = (
@@ -122,7 +123,7 @@ def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
                 for decoded in [pairs.decode(np.frombuffer(ids, "<u4").tolist())]
             ]
             result = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            result.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
+            result.insert(0, "doc_id", batch["doc_id"])
             yield result
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(digest, DIGESTS)
+    return map_documents(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), digest, DIGESTS)

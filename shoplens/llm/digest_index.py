@@ -15,13 +15,13 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.rule_ledger import SPACES
 from shoplens.llm.storage import stored
 
-GROUPS = "shard int, digest binary, copies bigint, keep_id bigint, keep_chars bigint"
+GROUPS = "shard int, digest binary, copies bigint, keep_id string, keep_chars bigint"  # pandas rounds large numbers beside NULL
 INDEX = f"{GROUPS}, cells binary"
 SLOTS, KICKS = 4, 200
 
@@ -100,7 +100,13 @@ class DigestIndex:
     shards: int
 
     def groups(self) -> DataFrame:
-        return self.rows.where("digest is not null").drop("shard", "cells")
+        rows = self.rows.where("digest is not null").drop("shard", "cells")
+        return rows.withColumn("keep_id", F.col("keep_id").cast("bigint"))
+
+
+def text_sha256() -> Column:
+    """Digest of the column ``text`` without blanks, tabs and line breaks, in lower-case hex; NULL counts as empty."""
+    return F.sha2(F.translate(F.coalesce("text", F.lit("")), SPACES, ""), 256)
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -108,11 +114,10 @@ def text_digests(docs: DataFrame) -> DataFrame:
 
     NULL counts as empty.
     """
-    text = F.coalesce("text", F.lit(""))
     return docs.select(
         "doc_id",
-        F.unhex(F.sha2(F.translate(text, SPACES, ""), 256)).alias("digest"),
-        F.length(text).cast("bigint").alias("chars"),
+        F.unhex(text_sha256()).alias("digest"),
+        F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"),
     )
 
 
@@ -123,19 +128,16 @@ def new_index(docs: DataFrame, digests_per_shard: int = 50_000) -> DigestIndex:
 
 
 def _dealt(digests: DataFrame, shards: int) -> DataFrame:
-    """The rows' groups of equal digests, reduced within every batch before they are dealt to shards."""
-
-    def reduce_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            best = batch.sort_values(["chars", "doc_id"], ascending=[False, True], na_position="last")
-            groups = best.groupby("digest", sort=False).agg(
-                copies=("chars", "size"), keep_id=("doc_id", lambda x: x.iloc[0]), keep_chars=("chars", "first")
-            )
-            groups = groups.reset_index()
-            groups.insert(0, "shard", [int.from_bytes(x[:8], "little") % shards for x in groups["digest"]])
-            yield groups.astype({"keep_id": "Int64"})
-
-    return digests.mapInPandas(reduce_batch, GROUPS)
+    """The rows' groups of equal digests with the shard of each: ``GROUPS``."""
+    # The longest text comes first, then the smallest id; a row without one comes last.
+    best = F.min(F.struct((-F.col("chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id"))
+    return digests.groupBy("digest").agg(F.count("*").alias("copies"), best.alias("best")).select(
+        F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int").alias("shard"),
+        "digest",
+        "copies",
+        F.col("best.doc_id").cast("string").alias("keep_id"),
+        (-F.col("best.shorter")).alias("keep_chars"),
+    )
 
 
 def _values(frame: pd.DataFrame) -> Iterator[tuple[bytes, int, int | None, int]]:
@@ -151,10 +153,10 @@ def _opened(live: pd.DataFrame) -> tuple[dict[bytes, tuple], CuckooFilter]:
 
 
 def _closed(shard: int, content: dict[bytes, tuple], known: CuckooFilter) -> pd.DataFrame:
-    rows = [(shard, digest, *rest, None) for digest, rest in content.items()]
+    rows = [(shard, digest, n, None if i is None else str(i), chars, None) for digest, (n, i, chars) in content.items()]
     rows.append((shard, None, None, None, None, known.cells.tobytes()))
     names = ["shard", "digest", "copies", "keep_id", "keep_chars", "cells"]
-    return pd.DataFrame(rows, columns=names).astype({c: "Int64" for c in ("copies", "keep_id", "keep_chars")})
+    return pd.DataFrame(rows, columns=names).astype({c: "Int64" for c in ("copies", "keep_chars")})
 
 
 def _updated(index: DigestIndex, digests: DataFrame, change) -> DigestIndex:

@@ -8,7 +8,6 @@ and looks its ids up afterwards. Most words of a corpus are repeats.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -20,6 +19,8 @@ import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from shoplens.llm.workers import worker_cache
+
 # The characters of Unicode's White_Space property, as a character class.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
@@ -99,12 +100,12 @@ def word_encoder(tokenizer, pattern: str) -> Encoder:
     return Encoder(encode, split)
 
 
-@functools.lru_cache(maxsize=2)
 def json_encoder(path: str) -> Encoder:
-    """The encoder of a ``tokenizers`` JSON file; strings of special tokens are plain text.
+    """The encoder of a ``tokenizers`` JSON file; strings of special tokens are plain text."""
+    return worker_cache(path, lambda: _load_encoder(path))
 
-    Kept for the life of a Python worker, so later tasks find its parts encoded.
-    """
+
+def _load_encoder(path: str) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True

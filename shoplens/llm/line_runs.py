@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.rule_ledger import SPACES
 from shoplens.llm.storage import stored
+from shoplens.llm.workers import map_documents
 
 STRETCH = ["doc_id", "text_key", "stretch"]
 
@@ -151,10 +152,10 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 kept = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in without)
                 rows.append((kept, len(lines), len(without)))
             result = pd.DataFrame(rows, columns=["text", "n_lines", "removed_lines"])
-            result.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
+            result.insert(0, "doc_id", batch["doc_id"])
             yield result
 
     matching = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_key"))
     # The changed documents grow with the corpus, so they are never broadcast.
     joined = docs.select("doc_id", "text").join(gone.hint("merge"), matching, "left").select("doc_id", "text", "gone")
-    return joined.mapInPandas(rewrite, "doc_id bigint, text string, n_lines int, removed_lines int")
+    return map_documents(joined, rewrite, "doc_id bigint, text string, n_lines int, removed_lines int")

@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.storage import stored
+from shoplens.llm.workers import worker_cache
 
 WORDS = 5
-REMEMBERED = 500_000
-BATCH_SHINGLES = 1_500_000  # shingles that a task holds at once
+REMEMBERED = 250_000
+BATCH_SHINGLES = 1_000_000  # shingles that a task holds at once
 BUCKET_CHARS = 8_000_000  # text per bucket of the shingle count
 CLUSTER_PART = 4_000  # documents of a cluster that one task compares
 NO_ID = np.iinfo(np.int64).min
@@ -49,9 +50,6 @@ class _WordHashes(dict):
         return value
 
 
-_words = _WordHashes()
-
-
 def shingle_hashes(text: str | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the five-word shingles of ``text``.
 
@@ -61,7 +59,8 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+    known = worker_cache("word hashes", _WordHashes)
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     if len(hashes) < WORDS:
         hashes = np.append(hashes, np.zeros(WORDS - len(hashes), np.uint64))
     n = len(hashes) - WORDS + 1
@@ -255,7 +254,9 @@ def _cluster_links(members: DataFrame) -> DataFrame:
     all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
 
     def link(rows: DataFrame) -> DataFrame:
-        return stored(rows.groupBy("cluster", "part").applyInPandas(_link_cluster, EDGES), "links")
+        # Rows lie together by cluster already; without a new deal all parts of one would stay in one task.
+        spread = rows.repartition("cluster", "part")
+        return stored(spread.groupBy("cluster", "part").applyInPandas(_link_cluster, EDGES), "links")
 
     everywhere = F.col("node") == F.col("cluster")
     first = link(dealt.withColumn("part", F.explode(F.when(everywhere, all_parts).otherwise(own_part))))
@@ -297,7 +298,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     counted but can't name a component; rows that share one belong together.
     """
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    chunks = docs.select("doc_id", "text").mapInPandas(_shingle_chunks(1 + chars // BUCKET_CHARS), CHUNKS)
+    chunks = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(_shingle_chunks(1 + chars // BUCKET_CHARS), CHUNKS)
     shared = chunks.groupBy("bucket").applyInPandas(_keep_shared, CHUNKS)
     rows = stored(shared.groupBy("batch").applyInPandas(_with_keys, DOCUMENTS), "shingled")
     sets = stored(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.encoding import json_encoder
+from shoplens.llm.workers import map_documents
 
 BUCKETS, AXES, BITS = 256, 3, 10
 PIECES = (
@@ -108,12 +109,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
                     offset += len(ids)
                 number += 1
             names = [column.split()[0] for column in PIECES.split(", ")]
-            return pd.DataFrame(found, columns=names).astype({"doc_id": "Int64"})
+            return pd.DataFrame(found, columns=names)
 
         for batch in batches:
             ids = (np.append(np.frombuffer(x, "<u4"), end) for x in encoder.encode(batch["text"]))
-            doc_ids = (None if pd.isna(x) else int(x) for x in batch["doc_id"])
-            pieces = rest + [(doc_id, 0, x, len(x)) for doc_id, x in zip(doc_ids, ids)]
+            pieces = rest + [(doc_id, 0, x, len(x)) for doc_id, x in zip(batch["doc_id"], ids)]
             total = sum(len(x[2]) for x in pieces)
             full = total // length
             left = total - full * length
@@ -125,6 +125,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
         yield rows(cut(rest, (1 << i for i in reversed(range(left.bit_length())) if left >> i & 1)))
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    placed = texts.mapInPandas(place, "doc_id bigint, text string, key bigint")
+    placed = map_documents(texts, place, "doc_id bigint, text string, key bigint")
     order = ["key", "doc_id", F.xxhash64("text")]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(pack, PIECES)
+    return map_documents(placed.repartitionByRange(*order).sortWithinPartitions(*order), pack, PIECES)

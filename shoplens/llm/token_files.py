@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.encoding import json_encoder
+from shoplens.llm.workers import map_documents
 
 LAYOUT = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids array<int>"
 POSITIONS = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids_crc32 bigint"
@@ -40,7 +41,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             ends = position + lengths.cumsum()
             yield pd.DataFrame(
                 {
-                    "doc_id": batch["doc_id"].astype("Int64"),
+                    "doc_id": batch["doc_id"],
                     "part": part,
                     "part_start": ends - lengths,
                     "n_tokens": lengths,
@@ -52,9 +53,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
     (
-        texts.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInPandas(encode, LAYOUT)
+        map_documents(texts.repartitionByRange(*order).sortWithinPartitions(*order), encode, LAYOUT)
         .write.option("compression", "zstd")
         .option("orc.create.index", "true")
         .option("orc.bloom.filter.columns", "doc_id")

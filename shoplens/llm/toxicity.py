@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.workers import map_documents
+
 SENTENCE_END = re.compile(r"[.!?\n]+")
 EDGES = ".,;:!?\"'()[]{}*#|&%$<>-_"
 REMEMBERED = 500_000
@@ -132,7 +134,7 @@ def score_documents(docs: DataFrame, model: SentenceModel) -> DataFrame:
                 bad = [{"sentence": int(i), "score": float(each[i]), "text": found[i]} for i in np.flatnonzero(each >= 0.5)]
                 rows.append((whole, int(whole >= 0.5), len(found), bad))
             result = pd.DataFrame(rows, columns=["score", "predicted", "n_sentences", "offending"])
-            result.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
+            result.insert(0, "doc_id", batch["doc_id"])
             yield result
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(score, SCORES)
+    return map_documents(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), score, SCORES)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shoplens.llm import near_duplicates
@@ -58,14 +60,22 @@ def test_components_match_all_pairs(corpus, monkeypatch, part):
 
 def test_large_cluster_without_links_is_spread(spark, monkeypatch):
     def count_rows(members: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"a": [len(members)], "b": [len(members)]})
+        return pd.DataFrame({"a": [len(members)], "b": [TaskContext.get().partitionId()]})
 
     monkeypatch.setattr(near_duplicates, "CLUSTER_PART", 50)
     monkeypatch.setattr(near_duplicates, "_link_cluster", count_rows)
     members = spark.range(600).selectExpr("0L cluster", "id node", "9L n_shingles", "binary('') shared")
-    tasks = [r.a for r in near_duplicates._cluster_links(members).collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # joins tasks of small tables
+    try:
+        parts = near_duplicates._cluster_links(members).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     # Parts are dealt by hash, so they differ a little in size.
-    assert max(tasks) < 3 * 50
+    assert max(r.a for r in parts) < 3 * 50
+    tasks = Counter()
+    for r in parts:
+        tasks[r.b] += r.a
+    assert len(tasks) >= 7 and max(tasks.values()) < 0.3 * sum(tasks.values())
 
 
 def test_unconnected_documents_meet(spark, monkeypatch):

@@ -33,3 +33,9 @@ def test_runs_over_a_folder_with_odd_rows(spark, odd_dir):
     pieces = corpus_pipeline.run(spark, odd_dir)
     assert pieces.count() > 300
     assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
+
+
+def test_texts_that_share_an_id_are_told_apart(spark, corpus):
+    docs = corpus([(1, "a text"), (5, "a text"), (5, "another text"), (None, "a text")])
+    left = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(1, "a text"), (5, "another text"), (None, "a text")}
