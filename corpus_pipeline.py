@@ -32,7 +32,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of equal texts."""
-    return without(docs, digest_index.exact_duplicates(docs).where(~F.col("kept")))
+    copies = digest_index.exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id"), "text_sha256")
+    # Texts can share an id, so the digest tells which of them is the copy.
+    is_copy = (F.col("doc_id") == F.col("copy_id")) & (digest_index.text_sha256() == copies.text_sha256)
+    return docs.join(copies, is_copy, "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
