@@ -26,11 +26,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shoplens.llm.storage import stored
+from shoplens.llm.workers import worker_cache
 
 # A word with the white space before it, and further words after white space of other kinds.
 PIECES = re.compile(r"\n(?=\S)|\s*+\S++(?:[^\S \n]\s*+\S++)*+(?:[^\S \n]\s*+\Z)?|\s+")
 WORD = re.compile(r" ?\S+")
-REMEMBERED = 300_000  # pieces that a worker remembers before it starts afresh
+REMEMBERED = 250_000  # pieces that a worker remembers before it starts afresh
 
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, links binary"
 PAIRS = "a bigint, b bigint, links bigint"
@@ -164,7 +165,7 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_level_file, piece_file)
+        aligner = worker_cache(f"{byte_level_file} {piece_file}", lambda: Aligner(byte_level_file, piece_file))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
