@@ -85,6 +85,7 @@ COMMANDS = {
     "pruned_orders_read": partitions.run_pruned_orders_read,
     "memory_table": memory_reports.run_memory_table,
     "fulfilment_times": orders.fulfilment_times,
+    "order_book_by_month": orders.order_book_by_month,
     "order_analytics_suite": order_analytics.run_order_analytics_suite,
 }
 

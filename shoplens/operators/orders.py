@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import asc_nulls_last, count_true, exact_mean, month_start, percentage
@@ -295,3 +295,36 @@ def customer_lifetime_value(current: DataFrame, customer_view: DataFrame) -> Dat
         "last_order_date",
         F.datediff("first_order_date", "registration_date").alias("days_to_first_order"),
     )
+
+
+def order_book_by_month(versions: DataFrame) -> DataFrame:
+    """How many orders stood in each status at each month end, and their value, per currency.
+
+    ``versions`` are the rows of :func:`shoplens.operators.current.order_version_history`; those without an
+    ``updated_at`` have no known start and are left out. A version adds to its group in the month
+    it starts and takes the same away in the month the next one starts, so a running sum over
+    these monthly changes gives the book without copying any order into every month.
+    """
+    amount = F.coalesce("total_amount", F.lit(0))
+    priced = F.col("total_amount").isNotNull().cast("bigint")
+
+    def change(time: str, sign: int) -> Column:
+        fields = {"month": month_start(time), "orders": F.lit(sign), "priced": priced * sign, "amount": amount * sign}
+        return F.struct(*[c.alias(n) for n, c in fields.items()])
+
+    group = ["order_status", "currency"]
+    sums = ["orders", "priced", "amount"]
+    known = versions.where(F.col("updated_at").isNotNull())
+    changes = known.select(*group, F.inline(F.array(change("updated_at", 1), change("valid_to", -1)))).where("month is not null")
+    monthly = changes.groupBy("month", *group).agg(*[F.sum(c).alias(c) for c in sums])
+    by_month = Window.partitionBy(*group).orderBy("month")
+    # Over one row per month and group, so all of them fit in a task.
+    last_month = F.max("month").over(Window.partitionBy(F.lit(0)))
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last_month)
+    standing = monthly.select("month", *group, *[F.sum(c).over(by_month).alias(c) for c in sums], until.alias("until"))
+    return standing.where("orders > 0").select(
+        F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"),
+        *group,
+        F.col("orders").cast("bigint").alias("orders"),
+        F.when(F.col("priced") > 0, F.col("amount")).cast("decimal(38,2)").alias("amount"),
+    )

@@ -55,6 +55,10 @@ def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_total_reconciliation(_current(spark, folder, "total_amount"), raw.order_items(spark, folder))
 
 
+def order_book_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.order_book_by_month(order_version_history(spark, folder))
+
+
 def fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
     current = _current(spark, folder, "order_date", "shipping_country", "order_timestamp")
     return fulfilment.fulfilment_times(current, raw.read_raw(spark, folder, "shipments"))
@@ -228,6 +232,17 @@ SELECT o.order_id, o.total_amount, coalesce(l.line_count, 0) AS line_count,
 FROM current_orders o LEFT JOIN lines l ON o.order_id = l.order_id
 """
 
+ORDER_BOOK_BY_MONTH_SQL = f"""
+WITH versions AS (SELECT * FROM ({ORDER_VERSION_HISTORY_SQL}) WHERE updated_at IS NOT NULL),
+months AS (SELECT unnest(generate_series(date_trunc('month', min(updated_at)), date_trunc('month', max(updated_at)),
+                                         INTERVAL 1 MONTH)) AS month FROM versions)
+SELECT CAST(month AS DATE) AS month, order_status, currency, count(*) AS orders,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS amount
+FROM months JOIN versions ON updated_at < month + INTERVAL 1 MONTH
+                         AND (valid_to IS NULL OR valid_to >= month + INTERVAL 1 MONTH)
+GROUP BY 1, 2, 3
+"""
+
 FULFILMENT_TIMES_SQL = f"""
 WITH {latest_orders_cte()},
 parcels AS (SELECT order_id, min(shipped_at) AS shipped_at,

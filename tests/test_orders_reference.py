@@ -13,6 +13,7 @@ CASES = [
     ("order_version_history", False),
     ("products_bought_together", False),
     ("fulfilment_times", False),
+    ("order_book_by_month", False),
     ("customer_current_view", False),
     ("product_current_view", False),
     ("order_total_reconciliation", False),
