@@ -15,6 +15,7 @@ from shoplens.plans import (
     inventory,
     lasting_warehouse,
     loading,
+    marts,
     memory_reports,
     order_analytics,
     orders,
@@ -86,6 +87,7 @@ COMMANDS = {
     "memory_table": memory_reports.run_memory_table,
     "fulfilment_times": orders.fulfilment_times,
     "order_book_by_month": orders.order_book_by_month,
+    "category_demand_forecast": marts.category_demand_forecast,
     "order_analytics_suite": order_analytics.run_order_analytics_suite,
 }
 
@@ -93,6 +95,8 @@ COMMANDS = {
 WAREHOUSE_COMMANDS = {
     "load_partitioned_warehouse": lasting_warehouse.run_load_partitioned_warehouse,
     "reports_from_warehouse": lasting_warehouse.run_reports_from_warehouse,
+    "sales_mart": marts.sales_mart,
+    "standardize_values": marts.standardize_values,
 }
 
 
