@@ -1,15 +1,17 @@
 """Which page addresses to keep: given rules first, then templates learnt from them.
 
 Pages that a rule decides are the labelled examples. Per host, paths form a tree whose
-variable segments become wildcards; templates whose share of blocked pages doesn't
-differ from the rest of their host are merged, and a template is rejected when nearly
-all its labelled pages are blocked, smoothed by what the host as a whole shows. A
-template without labelled pages is never rejected, whatever the rest of its host shows.
+variable segments become wildcards; sibling branches with a similar share of blocked
+pages are merged, and a template is rejected when nearly all labelled pages of its branch
+are blocked, smoothed by what the host as a whole shows. A template without labelled
+pages is never rejected, whatever the rest of its host shows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stored
@@ -22,7 +24,6 @@ RULES: dict[str, str] = {
     "net/fr/": "block",
 }
 
-LEVELS = 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -52,24 +53,73 @@ def matching_rule(rules: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(fits(rule), F.lit(rule)) for rule in longest_first], F.lit(None).cast("string"))
 
 
-def path_templates(shapes: DataFrame, max_names: int = 20) -> DataFrame:
-    """Replace the segments that vary by ``*``, level by level from the root.
+def _split_branches(growing: DataFrame, level: int, max_names: int) -> DataFrame:
+    """``growing`` one level further down: each path's next segment is added to its template and branch."""
+    node = ["host", "branch"]
+    growing = growing.withColumn("name", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))  # empty: the path ends here
+    counts = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
+    names = growing.groupBy(*node, "name").agg(*counts)
+    varied = names.where("name <> ''").groupBy(*node).agg(F.count("*").alias("names"), F.sum("n").alias("uses"))
+    varies = (F.col("names") > max_names) & (F.col("uses") < 5 * F.col("names")) & (F.col("name") != "")
+    named = names.join(varied, node, "left").withColumn("segment", F.when(varies, F.lit("*")).otherwise(F.col("name")))
+
+    # Siblings with the same share of blocked pages, in per cent, count together at once, so at
+    # most 101 of them are compared. Neighbours in that order merge unless they differ significantly.
+    siblings = named.groupBy(*node, "segment").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    siblings = siblings.withColumn("share", F.when(F.col("segment") != "", F.floor(F.try_divide(100 * F.col("blocked"), F.col("labelled")))))
+    shares = siblings.where("share is not null").groupBy(*node, "share")
+    shares = shares.agg(F.sum("labelled").alias("own"), F.sum("blocked").alias("bad"), F.min("segment").alias("first"))
+    by_share = Window.partitionBy(*node).orderBy("share")
+    before, bad_before = F.lag("own").over(by_share), F.lag("bad").over(by_share)
+    pooled = (F.col("bad") + bad_before) / (F.col("own") + before)
+    noise = F.sqrt(pooled * (1 - pooled) * (1 / F.col("own") + 1 / before))
+    differs = F.coalesce(F.col("bad") / F.col("own") - bad_before / before > 1.96 * noise, F.lit(True))
+    runs = shares.withColumn("differs", differs.cast("int")).withColumn("run", F.sum("differs").over(by_share))
+    merged = runs.select(*node, "share", F.min("first").over(Window.partitionBy(*node, "run")).alias("merged"))
+
+    branches = siblings.join(merged, [*node, "share"], "left").select(*node, "segment", F.coalesce("merged", "segment").alias("next"))
+    steps = named.select(*node, "name", "segment").join(branches, [*node, "segment"])
+    own = F.when(F.col("segment") == "", F.col("template")).otherwise(F.concat("template", F.lit("/"), "segment"))
+    return growing.join(steps, [*node, "name"]).select(
+        "host", "segments", "n", "labelled", "blocked", F.concat("branch", F.lit("/"), "next").alias("branch"), own.alias("template")
+    )
 
-    ``shapes`` has host, s1 .. s3, n, labelled and blocked per distinct shape. A level below
-    one parent varies when it has over ``max_names`` names, used under five times each on
-    average. Returns the shapes' own segments with the template they belong to.
+
+def path_templates(shapes: DataFrame, max_names: int = 20) -> DataFrame:
+    """The template of every shape of path, and the labelled pages that speak for it.
+
+    ``shapes`` has host, segments, n, labelled and blocked per distinct shape; the result has host,
+    segments, template, labelled and blocked. Trees grow level by level from the root. A
+    segment becomes ``*`` where its parent has over ``max_names`` names, used under five times
+    each on average. Siblings whose shares of blocked pages don't differ significantly grow
+    on as one branch, with their labelled pages together. A branch ends where its paths do,
+    or where nothing is left to tell apart: no blocked page, or no page without a label.
     """
-    tree = shapes.withColumns({f"t{i}": F.col(f"s{i}") for i in range(1, LEVELS + 1)})
-    for level in range(1, LEVELS + 1):
-        parent = ["host", *[f"t{i}" for i in range(1, level)]]
-        names = tree.groupBy(*parent, f"t{level}").agg(F.sum("n").alias("n"))
-        varied = names.groupBy(*parent).agg(F.count("*").alias("names"), F.sum("n").alias("uses"))
-        varied = varied.where((F.col("names") > max_names) & (F.col("uses") < 5 * F.col("names"))).select(
-            *parent, F.lit(True).alias("varies")
+    growing = shapes.withColumns({"branch": F.lit(""), "template": F.lit("")})
+    finished, level = [], 0
+    while True:
+        nodes = growing.groupBy("host", "branch").agg(
+            F.sum("n").alias("pages"),
+            F.sum("labelled").alias("all_labelled"),
+            F.sum("blocked").alias("all_blocked"),
+            F.max(F.size("segments")).alias("depth"),
         )
-        name = F.when(F.col("varies") & (F.col(f"t{level}") != ""), F.lit("*")).otherwise(F.col(f"t{level}"))
-        tree = tree.join(varied, parent, "left").withColumn(f"t{level}", name).drop("varies")
-    return tree
+        grows = (F.col("all_blocked") > 0) & (F.col("pages") > F.col("all_labelled")) & (F.col("depth") > level)
+        tree = stored(growing.join(nodes, ["host", "branch"]).withColumn("grows", grows), "url-tree")
+        below = F.when(F.size("segments") > level, F.lit("/*")).when(F.col("template") == "", F.lit("/")).otherwise(F.lit(""))
+        finished.append(
+            tree.where("not grows").select(
+                "host",
+                "segments",
+                F.concat("template", below).alias("template"),
+                F.col("all_labelled").alias("labelled"),
+                F.col("all_blocked").alias("blocked"),
+            )
+        )
+        rest = tree.where("grows").select("host", "segments", "n", "labelled", "blocked", "branch", "template")
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        growing, level = _split_branches(rest, level, max_names), level + 1
 
 
 def judge_urls(
@@ -81,24 +131,17 @@ def judge_urls(
 ) -> DataFrame:
     """Judge every row of ``pages`` (page_id, url): page_id, host, path, rule, verdict, template, purity.
 
-    The rule's verdict counts where one fits, else the template's. ``purity`` is the
-    template's share of blocked pages, smoothed with ``weight`` pages at its host's share,
+    The rule's verdict counts where one fits, else the template's. ``purity`` is the share of
+    blocked pages in the template's branch, smoothed with ``weight`` pages at its host's share,
     which is itself smoothed with ``weight`` pages at ``prior``. Templates without labelled
     pages have no purity and stay allowed.
     """
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
-    segments = F.split(F.ltrim("path", F.lit("/")), "/")
-
-    def shape(level: int) -> Column:
-        own = F.coalesce(F.get(segments, level), F.lit(""))
-        if level == LEVELS - 1:  # what lies deeper belongs to the last level
-            own = F.when(F.size(segments) > LEVELS, F.lit("*")).otherwise(own)
-        return F.when(own.rlike("[0-9]"), F.lit("*")).otherwise(own)
-
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     judged = split_urls(pages).withColumn("rule", matching_rule(rules))
-    judged = judged.withColumns({f"s{i + 1}": shape(i) for i in range(LEVELS)})
+    judged = judged.withColumn("segments", F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s)))
     judged = judged.withColumn("given", F.when(F.col("rule").isNotNull(), verdicts[F.col("rule")]))
-    keys = ["host", "s1", "s2", "s3"]
+    keys = ["host", "segments"]
     shapes = stored(
         judged.groupBy(*keys).agg(
             F.count("*").alias("n"),
@@ -107,26 +150,11 @@ def judge_urls(
         ),
         "url-shapes",
     )
-    tree = stored(path_templates(shapes), "url-tree")
-    templates = ["host", "t1", "t2", "t3"]
-    counts = tree.groupBy(*templates).agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    hosts = tree.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
+    hosts = shapes.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
     host_share = (F.col("host_blocked") + weight * prior) / (F.col("host_labelled") + weight)
-    others = F.col("host_labelled") - F.col("labelled")
-    pooled = F.col("host_blocked") / F.greatest("host_labelled", F.lit(1))
-    noise = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest("labelled", F.lit(1)) + 1 / F.greatest(others, F.lit(1))))
-    gap = F.abs(
-        F.col("blocked") / F.greatest("labelled", F.lit(1))
-        - (F.col("host_blocked") - F.col("blocked")) / F.greatest(others, F.lit(1))
-    )
-    alike = (others == 0) | (gap <= 1.96 * noise)
-    own_share = (F.col("blocked") + weight * host_share) / (F.col("labelled") + weight)
-    purity = F.when(F.col("labelled") > 0, F.when(alike, host_share).otherwise(own_share))
-    scored = counts.join(hosts, "host").select(*templates, purity.alias("purity"))
-    template = F.concat(F.lit("/"), F.array_join(F.filter(F.array(*templates[1:]), lambda t: t != ""), "/"))
-    lookup = stored(tree.join(scored, templates).select(*keys, template.alias("template"), "purity"), "url-templates")
+    purity = F.when(F.col("labelled") > 0, (F.col("blocked") + weight * host_share) / (F.col("labelled") + weight))
+    lookup = stored(path_templates(shapes).join(hosts, "host").select(*keys, "template", purity.alias("purity")), "url-templates")
     learnt = F.when(F.col("purity") >= reject_at, F.lit("block")).otherwise(F.lit("allow"))
     return judged.join(lookup, keys, "left").select(
         "page_id", "host", "path", "rule", F.coalesce("given", learnt).alias("verdict"), "template", "purity"
     )
-

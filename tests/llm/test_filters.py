@@ -118,6 +118,28 @@ def test_templates_without_labelled_pages_stay_allowed(spark):
     assert {tuple(r) for r in found} == {("/es/*", "block", 300), ("/fr/*", "block", 300), ("/en/*", "allow", 300), ("/de/*", "allow", 300)}
 
 
+def _verdicts(spark, rules, urls):
+    """The verdict on every template's pages without a rule."""
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    return {r.template: r.verdict for r in url_filter.judge_urls(pages, rules).where("rule is null").distinct().collect()}
+
+
+def test_similar_branches_are_judged_together(spark):
+    rules = {"site.org/pills/x": "block", "site.org/casino/x": "block", "site.org/news/": "allow"}
+    news = [f"http://site.org/news/{i}" for i in range(80)]
+    pills, casino = ([f"http://site.org/{part}/{name}{i}" for name in "xy" for i in range(15)] for part in ("pills", "casino"))
+    assert _verdicts(spark, rules, news + pills) == {"/pills/*": "allow"}
+    assert _verdicts(spark, rules, news + casino) == {"/casino/*": "allow"}
+    assert _verdicts(spark, rules, news + pills + casino) == {"/pills/*": "block", "/casino/*": "block"}
+
+
+def test_bad_branch_deep_in_the_tree(spark):
+    rules = {"site.org/a/b/c/spam/x": "block", "site.org/a/b/c/good/x": "allow"}
+    urls = [f"http://site.org/a/b/c/{part}/{name}{i}" for part in ("spam", "good", "new") for name in "xy" for i in range(60)]
+    found = _verdicts(spark, rules, [*urls, "http://site.org/a/b", "http://site.org"])
+    assert found == {"/a/b/c/spam/*": "block", "/a/b/c/good/*": "allow", "/a/b/c/new/*": "allow", "/a/b": "allow", "/": "allow"}
+
+
 def test_site_quality_separates_junk_and_shrinks_sites(corpus, spark):
     chooser = random.Random(4)
     names = [f"word{chooser.randrange(999)}" for _ in range(400)]
