@@ -27,11 +27,12 @@ from tokenizers import Tokenizer
 
 from shoplens.llm.storage import stored
 from shoplens.llm.workers import worker_cache
+from shoplens.session import run_token
 
 # A word with the white space before it, and further words after white space of other kinds.
 PIECES = re.compile(r"\n(?=\S)|\s*+\S++(?:[^\S \n]\s*+\S++)*+(?:[^\S \n]\s*+\Z)?|\s+")
 WORD = re.compile(r" ?\S+")
-REMEMBERED = 250_000  # pieces that a worker remembers before it starts afresh
+REMEMBERED = 150_000  # pieces that a worker remembers before it starts afresh
 
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, links binary"
 PAIRS = "a bigint, b bigint, links bigint"
@@ -179,8 +180,8 @@ def pair_counts(aligned: DataFrame, b_size: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in batches:
-            new, times = np.unique(_codes(batch), return_counts=True)
+        for part in _parts(batches, 2_000):
+            new, times = np.unique(_codes(part)[0], return_counts=True)
             codes, place = np.unique(np.concatenate([codes, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, times]), len(codes)).astype(np.int64)
         ids = [codes // np.uint64(b_size), codes % np.uint64(b_size)]
@@ -189,8 +190,44 @@ def pair_counts(aligned: DataFrame, b_size: int) -> DataFrame:
     return aligned.select("links").mapInArrow(run, PAIRS).groupBy("a", "b").agg(F.sum("links").alias("links"))
 
 
-def _codes(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() or b"" for x in batch["links"]), "<u8")
+def _parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts of at most ``rows`` rows, since working on links takes several times their size."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+
+
+def _codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all rows in one array, and where each row's codes start and the last one's end."""
+    links = batch["links"].cast(pa.large_binary())
+    _, offsets, data = links.buffers()
+    ends = np.frombuffer(offsets, np.int64)[links.offset : links.offset + len(links) + 1]
+    codes = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view("<u8") if data else np.empty(0, np.uint64)
+    return codes, (ends - ends[0]) // 8
+
+
+class LinkCounts:
+    """Finds the rows of many codes in the sorted array ``codes``.
+
+    Each code has a slot by hash. Where several share one, the most frequent holds it and
+    the others are searched for, which few links need.
+    """
+
+    SLOT_BITS = 21
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, best: np.ndarray):
+        self.codes, self.counts, self.best = codes, counts, best
+        self.slots = np.zeros(1 << self.SLOT_BITS, np.int32)
+        rarest_first = np.argsort(counts, kind="stable")
+        self.slots[self._slot(codes[rarest_first])] = rarest_first  # the last one written stays
+
+    def _slot(self, codes: np.ndarray) -> np.ndarray:
+        return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.SLOT_BITS)
+
+    def rows(self, codes: np.ndarray) -> np.ndarray:
+        found = self.slots[self._slot(codes)]
+        others = np.flatnonzero(self.codes[found] != codes) if len(codes) else []
+        if len(others):
+            found[others] = np.searchsorted(self.codes, codes[others])
+        return found
 
 
 def alignment_summary(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
@@ -210,16 +247,17 @@ def alignment_summary(docs: DataFrame, byte_level_file: str, piece_file: str) ->
     pairs["best"] = pairs["links"] == pairs.groupby("b")["links"].transform("max")
     pairs["code"] = (pairs["a"] * b_size + pairs["b"]).astype("uint64")
     pairs = pairs.sort_values("code")
+    run_name = run_token()  # workers outlive a run, and its counts mustn't serve the next
     shared = docs.sparkSession.sparkContext.broadcast(tuple(pairs[c].to_numpy() for c in ("code", "links", "best")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts, best = shared.value
-        for batch in batches:
-            sizes = np.array([len(x.as_py() or b"") // 8 for x in batch["links"]], np.int64)
-            place = np.searchsorted(codes, _codes(batch))
-            ends = np.cumsum(np.append(0, sizes))
-            sums = [np.append(0, np.cumsum(v[place], dtype=np.int64)) for v in (best, counts)]
-            yield _with(batch, BEST, list(zip(*((s[ends[1:]] - s[ends[:-1]]).tolist() for s in sums))))
+        # Takes the place of the aligned pieces, which this worker no longer needs.
+        known = worker_cache(f"link counts {run_name}", lambda: LinkCounts(*shared.value))
+        for part in _parts(batches, 500):
+            codes, ends = _codes(part)
+            place = known.rows(codes)
+            sums = [np.append(0, np.cumsum(v[place], dtype=np.int64)) for v in (known.best, known.counts)]
+            yield _with(part, BEST, list(zip(*((s[ends[1:]] - s[ends[:-1]]).tolist() for s in sums))))
 
     kept = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
     return aligned.mapInArrow(run, f"{kept}, {BEST}")

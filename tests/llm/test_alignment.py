@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -86,3 +87,10 @@ def test_ids_beside_null_and_empty_table(corpus):
     found = alignment.alignment_summary(corpus(rows).coalesce(1), *map(tokenizer_file, FILES)).collect()
     assert sorted((r.doc_id or 0, r.n_links) for r in found) == [(0, 0), (0, 2), (2**60 + 1, 2)]
     assert alignment.alignment_summary(corpus([]), *map(tokenizer_file, FILES)).count() == 0
+
+
+def test_codes_that_share_a_slot_are_found():
+    codes = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 400_000).astype(np.uint64))
+    known = alignment.LinkCounts(codes, np.arange(len(codes)) % 97, codes > 0)
+    assert (known.rows(codes[::-1]) == np.arange(len(codes))[::-1]).all()
+    assert len(known.rows(codes[:0])) == 0
