@@ -2,12 +2,13 @@
 
 One key of the large side may hold a third of all rows (a guest account's orders, a
 bestseller's order lines, or simply NULL), and a plain shuffle join sends all of a key's
-rows to one task. :func:`lookup_join` deals them out by a hash of the row instead, in
-the same way for every size of table:
+rows to one task. :func:`lookup_join` deals them out, in the same way for every size of table:
 
-* rows with a NULL key match nothing and are spread on their own;
+* rows with a NULL key match nothing and are spread by a hash of the row;
+* both sides are shuffled for this join alone, which lets adaptive execution split a
+  partition that a hot key has made too large;
 * with ``salts`` above one, each lookup row is copied that many times and every key's
-  rows go to as many tasks. Use it where a key can be hot and the lookup is narrow.
+  rows go to as many tasks, however few they are. Only for lookups of few rows.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Copies of each row of a customer or product lookup: tasks that share one hot key.
-HOT_SALTS = 16
 NULL_SPREAD = 4_096
 
 
-def lookup_join(large: DataFrame, lookup: DataFrame, key: str, how: str = "left", salts: int = 1) -> DataFrame:
+def lookup_join(large: DataFrame, lookup: DataFrame, key: str, how: str = "left", salts: int = 1, small: bool = False) -> DataFrame:
     """``large.join(lookup, key, how)`` for a ``lookup`` with at most one row per key.
 
+    Only a ``small`` lookup may be broadcast. Spark guesses sizes from compressed files, so
+    it would also send lookups of millions of rows through the driver.
+
     ``how`` is one of ``left``, ``inner``, ``left_semi`` or ``left_anti``. The
     output has the columns of the plain join, in the same order.
     """
@@ -35,5 +37,7 @@ def lookup_join(large: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     spread = large.withColumns({"_key": value, "_salt": salt})
     copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
     copied = lookup.where(F.col(key).isNotNull()).withColumnRenamed(key, "_key").withColumn("_salt", copies)
+    if not small:
+        copied = copied.hint("merge")
     joined = spread.join(copied, ["_key", "_salt"], how).drop("_key", "_salt")
     return joined.select(key, *[c for c in joined.columns if c != key])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import asc_nulls_last, count_true, mean_of_parts, month_start, percentage
-from shoplens.operators.joins import HOT_SALTS, lookup_join
+from shoplens.operators.joins import lookup_join
 
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -83,8 +83,8 @@ def segment_category_sales(
 ) -> DataFrame:
     """Units, revenue and buyers per (customer segment, product category, currency).
 
-    Lines are reduced to one row per (customer, product, currency) and take their
-    category over several tasks per product, for a bestseller has a row per buyer. Then
+    Lines are reduced to one row per (customer, product, currency) before they take
+    their category, though a bestseller still has a row per buyer. Then
     one row per (customer, category, currency) is left, few even for a guest account,
     and buyers are a plain count.
     """
@@ -95,7 +95,7 @@ def segment_category_sales(
         "inner",
     )
     per_pair = lines.groupBy("customer_id", "product_id", "currency").agg(*_line_totals())
-    categorised = lookup_join(per_pair, product_view.select("product_id", "category"), "product_id", "inner", HOT_SALTS)
+    categorised = lookup_join(per_pair, product_view.select("product_id", "category"), "product_id", "inner")
     per_category = categorised.groupBy("customer_id", "category", "currency").agg(
         F.sum("line_count").alias("line_count"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
     )
@@ -132,8 +132,8 @@ def products_bought_together(order_items: DataFrame) -> DataFrame:
 
     A product counts once per order. ``lift`` compares the orders that hold both with
     what independent purchases would give. The pairs of an order are counted before
-    they are shuffled; the bestseller, part of very many pairs, takes its own count over
-    several tasks.
+    they are shuffled; the bestseller is part of very many pairs, so they take its count
+    through :func:`shoplens.operators.joins.lookup_join`.
     """
     held = order_items.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
     pairs = (
@@ -146,7 +146,7 @@ def products_bought_together(order_items: DataFrame) -> DataFrame:
     per_product = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     for side in ("a", "b"):
         counts = per_product.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}"))
-        pairs = lookup_join(pairs, counts, f"product_{side}", "inner", HOT_SALTS)
+        pairs = lookup_join(pairs, counts, f"product_{side}", "inner")
     orders = held.select(F.count_distinct("order_id")).scalar()
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = F.col("orders_together").cast("double") * orders / expected
@@ -222,9 +222,8 @@ def orphan_order_items(order_items: DataFrame, shop_orders: DataFrame, products:
     """Order lines whose order or product is NULL or absent, with one flag for each.
 
     Each reference table is reduced to its set of distinct ids first. Lines meet
-    those id sets through :func:`shoplens.operators.joins.lookup_join`, which deals
-    the bestseller's lines to several tasks, each with a copy of its id, and spreads
-    lines with NULL ids.
+    those id sets through :func:`shoplens.operators.joins.lookup_join`, which keeps the
+    bestseller's lines splittable and spreads lines with NULL ids.
     """
     order_ids = (
         shop_orders.where(F.col("order_id").isNotNull())
@@ -241,7 +240,7 @@ def orphan_order_items(order_items: DataFrame, shop_orders: DataFrame, products:
     lines = order_items.select("order_item_id", "order_id", "product_id")
     with_orders = lookup_join(lines, order_ids, "order_id", "left")
     flagged = (
-        lookup_join(with_orders, product_ids, "product_id", "left", HOT_SALTS)
+        lookup_join(with_orders, product_ids, "product_id", "left")
         .select(
             "order_item_id",
             "order_id",
@@ -256,14 +255,13 @@ def orphan_order_items(order_items: DataFrame, shop_orders: DataFrame, products:
 def sales_mart(order_items: DataFrame, current: DataFrame, customer_view: DataFrame, product_view: DataFrame) -> DataFrame:
     """Every order line with what is known about its order, customer and product; NULL where nothing is.
 
-    Orders take their customer first, since there are fewer orders than lines. The guest
-    account's orders and the bestseller's lines are dealt to several tasks.
+    Orders take their customer first, since there are fewer orders than lines.
     """
     customers = customer_view.select("customer_id", "customer_segment", F.col("country").alias("customer_country"))
     header = ["order_id", "customer_id", "order_date", "order_status", "currency", "payment_method", "shipping_country"]
-    orders = lookup_join(current.select(*header), customers, "customer_id", "left", HOT_SALTS)
+    orders = lookup_join(current.select(*header), customers, "customer_id", "left")
     products = product_view.select("product_id", "product_name", "category", "subcategory", "brand", "cost")
-    lines = lookup_join(lookup_join(order_items, orders, "order_id"), products, "product_id", "left", HOT_SALTS)
+    lines = lookup_join(lookup_join(order_items, orders, "order_id"), products, "product_id", "left")
     own = ["order_item_id", "order_id", "product_id"]
     measures = [c for c in order_items.columns if c not in own]
     return lines.select(*own, "customer_id", *measures, *header[2:], *customers.columns[1:], *products.columns[1:])

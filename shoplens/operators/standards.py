@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators.joins import HOT_SALTS, lookup_join
+from shoplens.operators.joins import lookup_join
 
 
 def plain_spelling(value: str) -> str:
@@ -62,7 +62,7 @@ def with_standard_values(rows: DataFrame, fields: Mapping[str, str], spellings:
     def replace(table: DataFrame, column: str) -> DataFrame:
         changes = spellings.where((F.col("field") == fields[column]) & (F.col("stored_value") != F.col("standard_value")))
         lookup = changes.select(F.col("stored_value").alias(column), F.col("standard_value").alias("_standard"))
-        found = lookup_join(table, lookup, column, "left", HOT_SALTS)
+        found = lookup_join(table, lookup, column, "left", small=True)
         return found.withColumn(column, F.coalesce("_standard", column)).drop("_standard")
 
     return reduce(replace, fields, rows).select(*rows.columns)

@@ -122,3 +122,10 @@ def test_lookup_join_splits_hot_keys(skewed_session, how):
         split = lookup_join(large, lookup, "k", how, salts)
         assert split.columns == plain.columns
         assert_same_rows(split.collect(), plain.collect())
+
+
+@pytest.mark.parametrize("name", ["orphan_orders"])
+def test_large_lookups_stay_out_of_broadcasts(spark, hot_folder, name):
+    """Their true size is unknown when the join is planned, and a broadcast goes through the driver."""
+    plan = getattr(plans, name)(spark, hot_folder)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
