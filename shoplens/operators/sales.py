@@ -99,7 +99,7 @@ def segment_category_sales(
     per_category = categorised.groupBy("customer_id", "category", "currency").agg(
         F.sum("line_count").alias("line_count"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
     )
-    per_buyer = per_category.join(customer_view.select("customer_id", "customer_segment"), "customer_id")
+    per_buyer = lookup_join(per_category, customer_view.select("customer_id", "customer_segment"), "customer_id", "inner")
     return per_buyer.groupBy("customer_segment", "category", "currency").agg(
         *_merge_line_totals(), F.count(F.lit(1)).alias("buyer_count")
     )

@@ -124,7 +124,7 @@ def test_lookup_join_splits_hot_keys(skewed_session, how):
         assert_same_rows(split.collect(), plain.collect())
 
 
-@pytest.mark.parametrize("name", ["orphan_orders", "orphan_order_items"])
+@pytest.mark.parametrize("name", ["orphan_orders", "orphan_order_items", "segment_category_sales"])
 def test_large_lookups_stay_out_of_broadcasts(spark, hot_folder, name):
     """Their true size is unknown when the join is planned, and a broadcast goes through the driver."""
     plan = getattr(plans, name)(spark, hot_folder)._jdf.queryExecution().executedPlan().toString()
