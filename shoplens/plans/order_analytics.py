@@ -62,8 +62,10 @@ def order_analytics_suite(
     }
     for name, (frame, _) in states.items():
         frame.write.mode("errorifexists").parquet(f"{out}/{name}")
+    # Joins shuffle them: Spark guesses their size from compressed files, and the analytics that
+    # run together would each send millions of rows through the driver for a broadcast.
     current_orders, customer_view, product_view = (
-        spark.read.schema(layout.struct()).parquet(f"{out}/{name}") for name, (_, layout) in states.items()
+        spark.read.schema(layout.struct()).parquet(f"{out}/{name}").hint("merge") for name, (_, layout) in states.items()
     )
 
     def store(item) -> tuple[str, int]:

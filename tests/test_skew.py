@@ -9,9 +9,11 @@ from decimal import Decimal
 
 import pytest
 
+from shoplens.plans import order_analytics
 from shoplens.plans import orders as plans
 from shoplens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from shoplens.operators.joins import lookup_join
+from shoplens.sources import raw
 from tests.oracle import assert_same_rows, compare
 
 SKEW_CONF = {
@@ -129,3 +131,22 @@ def test_large_lookups_stay_out_of_broadcasts(spark, hot_folder, name):
     """Their true size is unknown when the join is planned, and a broadcast goes through the driver."""
     plan = getattr(plans, name)(spark, hot_folder)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_analytics_of_the_suite_join_without_broadcasts(spark, hot_folder, tmp_path, monkeypatch):
+    """They run at the same time, so their broadcasts would add up."""
+    plans_seen = []
+
+    def joined(current_orders, customer_view, product_view, customers, order_items):
+        for frame in (
+            current_orders.join(customer_view.select("customer_id", "customer_segment"), "customer_id"),
+            order_items.join(product_view.select("product_id", "category"), "product_id"),
+        ):
+            plans_seen.append(frame._jdf.queryExecution().executedPlan().toString())
+        return current_orders
+
+    monkeypatch.setattr(order_analytics, "ANALYTICS", {"joined": joined})
+    order_analytics.order_analytics_suite(
+        spark, *(raw.read_raw(spark, hot_folder, t) for t in ("customers", "products", "shop_orders", "order_items")), str(tmp_path / "suite")
+    )
+    assert len(plans_seen) == 2 and not any("Broadcast" in plan for plan in plans_seen)
