@@ -252,16 +252,19 @@ def orphan_order_items(order_items: DataFrame, shop_orders: DataFrame, products:
     return flagged.where(F.col("missing_order") | F.col("missing_product"))
 
 
+ORDER_HEADER = ("customer_id", "order_date", "order_status", "currency", "payment_method", "shipping_country")
+
+
 def sales_mart(order_items: DataFrame, current: DataFrame, customer_view: DataFrame, product_view: DataFrame) -> DataFrame:
     """Every order line with what is known about its order, customer and product; NULL where nothing is.
 
-    Orders take their customer first, since there are fewer orders than lines.
+    Orders take their customer first, since there are fewer orders than lines. Of ``current``
+    only ``order_id`` and ``ORDER_HEADER`` are needed.
     """
     customers = customer_view.select("customer_id", "customer_segment", F.col("country").alias("customer_country"))
-    header = ["order_id", "customer_id", "order_date", "order_status", "currency", "payment_method", "shipping_country"]
-    orders = lookup_join(current.select(*header), customers, "customer_id", "left")
+    orders = lookup_join(current.select("order_id", *ORDER_HEADER), customers, "customer_id", "left")
     products = product_view.select("product_id", "product_name", "category", "subcategory", "brand", "cost")
     lines = lookup_join(lookup_join(order_items, orders, "order_id"), products, "product_id", "left")
     own = ["order_item_id", "order_id", "product_id"]
     measures = [c for c in order_items.columns if c not in own]
-    return lines.select(*own, "customer_id", *measures, *header[2:], *customers.columns[1:], *products.columns[1:])
+    return lines.select(*own, "customer_id", *measures, *ORDER_HEADER[1:], *customers.columns[1:], *products.columns[1:])

@@ -43,8 +43,8 @@ def sales_mart(spark: SparkSession, folder: str, root: str | None = None) -> Dat
     """Stores every order line with its order, customer and product as table ``sales_mart``."""
     rows = sales.sales_mart(
         raw.order_items(spark, folder),
-        current.orders_latest_state(raw.shop_orders(spark, folder)),
-        # Whole rows compete for being current, so that ties end as in the views themselves.
+        current.orders_latest_state(raw.shop_orders(spark, folder), *sales.ORDER_HEADER),
+        # Whole customer and product rows compete for being current, so that ties end as in the views themselves.
         current.customer_current_view(raw.customers(spark, folder)),
         current.product_current_view(raw.products(spark, folder)),
     )

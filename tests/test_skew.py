@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from shoplens.plans import order_analytics
+from shoplens.plans import marts, order_analytics
 from shoplens.plans import orders as plans
 from shoplens.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from shoplens.operators.joins import lookup_join
@@ -150,3 +150,10 @@ def test_analytics_of_the_suite_join_without_broadcasts(spark, hot_folder, tmp_p
         spark, *(raw.read_raw(spark, hot_folder, t) for t in ("customers", "products", "shop_orders", "order_items")), str(tmp_path / "suite")
     )
     assert len(plans_seen) == 2 and not any("Broadcast" in plan for plan in plans_seen)
+
+
+def test_sales_mart_collapses_only_the_order_columns_it_shows(spark, hot_folder, monkeypatch):
+    """The order feed is wide, and the collapse shuffles every column it is asked for."""
+    monkeypatch.setattr(marts.sales, "sales_mart", lambda order_items, current, customer_view, product_view: current)
+    monkeypatch.setattr(marts, "replace_tables", lambda spark, root, tables: tables)
+    assert set(marts.sales_mart(spark, hot_folder, "unused").columns) == {"order_id", *marts.sales.ORDER_HEADER}
