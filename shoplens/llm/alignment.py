@@ -14,9 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,31 +30,27 @@ from shoplens.session import run_token
 # A word with the white space before it, and further words after white space of other kinds.
 PIECES = re.compile(r"\n(?=\S)|\s*+\S++(?:[^\S \n]\s*+\S++)*+(?:[^\S \n]\s*+\Z)?|\s+")
 WORD = re.compile(r" ?\S+")
-REMEMBERED = 150_000  # pieces that a worker remembers before it starts afresh
+REMEMBERED = 100_000  # pieces after which a worker forgets those that it has not met since the last time
+TOGETHER = 100  # texts whose new pieces are aligned at once
 
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, links binary"
 PAIRS = "a bigint, b bigint, links bigint"
 BEST = "n_best bigint, count_sum bigint"
 
 
-def common_cuts(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[int]]:
+def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where to cut two token lists, given the byte at which each token ends, so that both cuts lie at the same byte."""
-    after_a = dict(zip(a_ends, range(1, len(a_ends) + 1)))
-    after_b = dict(zip(b_ends, range(1, len(b_ends) + 1)))
-    ends = sorted(after_a.keys() & after_b.keys())
-    return [after_a[e] for e in ends], [after_b[e] for e in ends]
-
-
-def shown_groups(a: list[int], b: list[int], cuts_a: list[int], cuts_b: list[int]) -> list[str]:
-    """The groups of ids between cuts, written like ``5,6|7``."""
-    shown, i, j = [], 0, 0
-    for x, y in zip(cuts_a, cuts_b):
-        if x - i == 1 == y - j:
-            shown.append(f"{a[i]}|{b[j]}")
-        else:
-            shown.append(f"{','.join(map(str, a[i:x]))}|{','.join(map(str, b[j:y]))}")
-        i, j = x, y
-    return shown
+    place = np.searchsorted(b_ends, a_ends)
+    place[place == len(b_ends)] = 0
+    both = np.flatnonzero(b_ends[place] == a_ends)
+    return both + 1, place[both] + 1
+
+
+def group_order(cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of both lists' tokens in one list that holds each group's first tokens and then its second ones."""
+    sizes_a, sizes_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
+    before_a = np.arange(cuts_a[-1]) + np.repeat(cuts_b - sizes_b, sizes_a)
+    return before_a, np.arange(cuts_b[-1]) + np.repeat(cuts_a, sizes_b)
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -86,8 +80,13 @@ class Aligner:
         ]
         if any(re.search("[^▁]▁|\n", p) for p in pieces):
             raise ValueError("the model has tokens that reach across a blank or a line break")
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in spelt]) for spelt in (self.a_bytes, self.b_bytes))
+        # Every id as it is written inside a group and, in the second half, at the end of its side.
+        self.a_shown = [f"{i}{mark}" for mark in ",|" for i in range(len(self.a_bytes))]
+        self.b_shown = [f"{i}{mark}" for mark in ",;" for i in range(len(self.b_bytes))]
         self.line_break = self.a.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, tuple | None] = {}
+        self.earlier: dict[str, tuple | None] = {}
 
     def _learn(self, pieces: list[str]) -> None:
         """Align new pieces, plain words all at once."""
@@ -106,45 +105,66 @@ class Aligner:
         if len(pieces) == 1:  # on its own, since it may hold white space that the line break would join
             a = self.line_break + self.a.encode(pieces[0], add_special_tokens=False).ids
         else:
-            a = self.a.encode(lines, add_special_tokens=False).ids
+            a = self.a.encode_batch_fast([lines], add_special_tokens=False)[0].ids  # leaves out offsets
         b = self.b.encode(lines)[1:]
-        spelt_a, spelt_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(spelt_a) == b"".join(spelt_b) == lines.encode():
+        if not b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == lines.encode():
             if len(pieces) == 1:
                 self.known[pieces[0]] = None
             else:
                 for piece in pieces:
                     self._align_lines([piece])
             return
-        cuts_a, cuts_b = common_cuts(list(accumulate(map(len, spelt_a))), list(accumulate(map(len, spelt_b))))
-        shown = shown_groups(a, b, cuts_a, cuts_b)
+        a, b = np.array(a), np.array(b)
+        cuts_a, cuts_b = common_cuts(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
         # Tokens have at least one byte each, so of every group just the last two end together.
-        codes = array("Q", [self.code(a[x - 1], b[y - 1]) for x, y in zip(cuts_a, cuts_b)]).tobytes()
-        breaks = [0] if len(pieces) == 1 else [g for g, group in enumerate(shown) if group == shown[0]]
-        for piece, g, end in zip(pieces, breaks, [*breaks[1:], len(shown)]):
-            n_a, n_b = cuts_a[end - 1] - cuts_a[g], cuts_b[end - 1] - cuts_b[g]
-            self.known[piece] = n_a, n_b, end - g - 1, ";".join(shown[g + 1 : end]), codes[8 * g + 8 : 8 * end]
-
-    def code(self, a: int, b: int) -> int:
+        last_a, last_b = a[cuts_a - 1], b[cuts_b - 1]
+        codes = self.code(last_a, last_b).astype("<u8").tobytes()
+        breaks = np.flatnonzero((last_a == a[0]) & (last_b == b[0])) if len(pieces) > 1 else np.zeros(1, int)
+        shown = self._shown(a, b, cuts_a, cuts_b)
+        ends = np.append(breaks[1:], len(cuts_a))
+        n_a, n_b = cuts_a[ends - 1] - cuts_a[breaks], cuts_b[ends - 1] - cuts_b[breaks]
+        first, last = (cuts_a + cuts_b)[breaks], (cuts_a + cuts_b)[ends - 1]
+        columns = (v.tolist() for v in (n_a, n_b, breaks + 1, ends, first, last))
+        for piece, in_a, in_b, g, end, x, y in zip(pieces, *columns):
+            self.known[piece] = in_a, in_b, end - g, "".join(shown[x:y]), codes[8 * g : 8 * end]
+
+    def _shown(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> list[str]:
+        """The tokens of both lists group by group; joined, they read like ``5,6|7;8|9,10;``."""
+        at_a, at_b = group_order(cuts_a, cuts_b)
+        ends_a, ends_b = np.zeros(len(a), int), np.zeros(len(b), int)
+        ends_a[cuts_a - 1], ends_b[cuts_b - 1] = len(self.a_shown) // 2, len(self.b_shown) // 2
+        shown = np.empty(len(a) + len(b), object)
+        shown[at_a] = list(map(self.a_shown.__getitem__, (a + ends_a).tolist()))
+        shown[at_b] = list(map(self.b_shown.__getitem__, (b + ends_b).tolist()))
+        return shown.tolist()
+
+    def code(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return a * len(self.b_bytes) + b
 
-    def aligned(self, text: str | None) -> tuple:
-        """The columns ``ALIGNED`` of one text, which starts with a blank for both tokenizers."""
-        if text:
-            pieces = PIECES.findall(" " + text)
-            new = list(set(pieces).difference(self.known))
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(pieces))
-            if new:
-                self._learn(new)
-            found = [self.known[p] for p in pieces]
-            if None not in found:
-                n_a, n_b, n_groups, shown, codes = zip(*found)
-                links = b"".join(codes)
-                digest = hashlib.sha256(";".join(shown).encode()).hexdigest()
-                return sum(n_a), sum(n_b), sum(n_groups), len(links) // 8, digest, links
-        return 0, 0, 0, 0, "", b""
+    def _recall(self, pieces: set[str]) -> None:
+        """Have all ``pieces`` in ``known``, learning those not met lately."""
+        new = pieces.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.earlier, self.known = self.known, {}
+            new = pieces
+        unknown = new.difference(self.earlier)
+        self.known.update((p, self.earlier[p]) for p in new - unknown)
+        if unknown:
+            self._learn(list(unknown))
+
+    def aligned(self, texts: list[str | None]) -> Iterator[tuple]:
+        """The columns ``ALIGNED`` of each text, which starts with a blank for both tokenizers."""
+        split = [PIECES.findall(" " + text) if text else [] for text in texts]
+        self._recall(set().union(*split))
+        for pieces in split:
+            found = list(map(self.known.__getitem__, pieces))
+            if not found or None in found:
+                yield 0, 0, 0, 0, "", b""
+                continue
+            n_a, n_b, n_groups, shown, codes = zip(*found)
+            links = b"".join(codes)
+            digest = hashlib.sha256("".join(shown)[:-1].encode()).hexdigest()
+            yield sum(n_a), sum(n_b), sum(n_groups), len(links) // 8, digest, links
 
 
 def _with(batch: pa.RecordBatch, columns: str, values: list[tuple]) -> pa.RecordBatch:
@@ -168,9 +188,9 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_cache(f"{byte_level_file} {piece_file}", lambda: Aligner(byte_level_file, piece_file))
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                yield _with(part, ALIGNED, [aligner.aligned(t.as_py()) for t in part["text"]])
+            for start in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(start, TOGETHER)
+                yield _with(part, ALIGNED, list(aligner.aligned(part["text"].to_pylist())))
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id bigint, {ALIGNED}")
 

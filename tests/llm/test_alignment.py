@@ -94,3 +94,13 @@ def test_codes_that_share_a_slot_are_found():
     known = alignment.LinkCounts(codes, np.arange(len(codes)) % 97, codes > 0)
     assert (known.rows(codes[::-1]) == np.arange(len(codes))[::-1]).all()
     assert len(known.rows(codes[:0])) == 0
+
+
+def test_pieces_met_lately_are_not_aligned_again(monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 4)
+    aligner, learned = alignment.Aligner(*map(tokenizer_file, FILES)), []
+    learn = aligner._learn
+    monkeypatch.setattr(aligner, "_learn", lambda pieces: (learned.extend(pieces), learn(pieces)))
+    for text in ("common one two", "common three four", "common five six"):
+        list(aligner.aligned([text]))
+    assert sorted(learned) == sorted([" common", " one", " two", " three", " four", " five", " six"])
