@@ -19,15 +19,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.encoding import REMEMBERED, WHITE_SPACE, Encoder
+from shoplens.llm.encoding import PIECES, UNSETTLED, Encoder, cut_before_blanks, settled_pattern
 from shoplens.llm.workers import map_documents
 
-# How a text splits before merging: contractions, words, numbers, other signs, white space.
-PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-    rf"| ?[^{WHITE_SPACE}\p{{L}}\p{{N}}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+"
-)
-
 DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
 
@@ -38,18 +32,12 @@ class BytePairs:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._none = max(ranks.values()) + 1
-        self._split = regex.compile(PATTERN)
-        # Pieces repeat in chunks that differ only in the signs around a word.
-        self._merged = functools.lru_cache(maxsize=REMEMBERED // 2)(self.merge)
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of ``text``, each match of the split pattern merged separately."""
-        ids: list[int] = []
-        for piece in self._split.findall(text):
-            data = piece.encode()
-            whole = self.ranks.get(data)
-            ids += self._merged(data) if whole is None else [whole]
-        return ids
+
+    def encode(self, piece: str) -> list[int]:
+        """Ids of one match of the split pattern."""
+        data = piece.encode()
+        whole = self.ranks.get(data)
+        return self.merge(data) if whole is None else [whole]
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of the tokens that merging leaves of ``data``."""
@@ -104,7 +92,8 @@ def load_ranks(path: str) -> tuple[BytePairs, Encoder]:
     """The merges of a rank file (base64 token and rank per line) and an encoder that remembers chunks."""
     with open(path, "rb") as lines:
         pairs = BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
-    return pairs, Encoder(lambda chunks: map(pairs.encode, chunks))
+    settled, others = settled_pattern(PIECES).findall, regex.compile(PIECES).findall
+    return pairs, Encoder(cut_before_blanks, lambda chunk: (settled if chunk.isascii() or not UNSETTLED.search(chunk) else others)(chunk), pairs.encode)
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:

@@ -8,17 +8,16 @@ stripes and row groups that hold none of the documents it wants.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.encoding import json_encoder
-from shoplens.llm.workers import map_documents
 
 LAYOUT = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids array<int>"
 POSITIONS = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids_crc32 bigint"
@@ -32,28 +31,29 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     tokenizer is the path of a ``tokenizers`` JSON file that every executor can read.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, position, encoder = TaskContext.get().partitionId(), 0, json_encoder(tokenizer)
-        end = np.array([end_id], "<i4")
+        end = array("I", [end_id]).tobytes()
         for batch in batches:
-            ids = [np.append(np.frombuffer(x, "<i4"), end) for x in encoder.encode(batch["text"])]
-            lengths = np.fromiter(map(len, ids), "i8", len(ids))
-            ends = position + lengths.cumsum()
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "part": part,
-                    "part_start": ends - lengths,
-                    "n_tokens": lengths,
-                    "ids": ids,
-                }
-            )
-            position = int(ends[-1]) if len(ends) else position
-
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
+            lengths = np.fromiter(map(len, ids), "i8", len(ids)) // 4
+            bounds = np.concatenate([[0], lengths.cumsum()])
+            columns = {
+                "doc_id": batch.column("doc_id"),
+                "part": pa.array(np.full(len(ids), part, "i4")),
+                "part_start": pa.array(position + bounds[:-1]),
+                "n_tokens": pa.array(lengths),
+                "ids": pa.ListArray.from_arrays(bounds.astype("i4"), np.frombuffer(b"".join(ids), "<i4")),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+            position += int(bounds[-1])
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
     (
-        map_documents(texts.repartitionByRange(*order).sortWithinPartitions(*order), encode, LAYOUT)
+        texts.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(encode, LAYOUT)
         .write.option("compression", "zstd")
         .option("orc.create.index", "true")
         .option("orc.bloom.filter.columns", "doc_id")

@@ -13,7 +13,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from shoplens.llm import byte_pairs, packing, token_files
-from shoplens.llm.encoding import json_encoder, tokenizer_file
+from shoplens.llm.encoding import PIECES, Encoder, cut_before_blanks, json_encoder, settled_pattern, tokenizer_file
 from tests.llm.conftest import ODD_TEXTS
 
 TIKTOKEN_PATTERN = (
@@ -36,6 +36,21 @@ def test_chunks_encode_like_whole_texts(name):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_unusual_gaps_and_long_chunks_encode_like_whole_texts(name):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    texts = ["a   b", "a \n b ", " \n\n  c\td ", "nul\0 sign", "word," * 30, "J\u030c É\u0301 ", "日本語" * 40 + "。 end", "\ua7cb x"]
+    for text, ids in zip(texts * 2, json_encoder(tokenizer_file(name)).encode(texts * 2)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_words_are_encoded_once_whatever_signs_stand_beside_them():
+    encoded = []
+    encoder = Encoder(cut_before_blanks, settled_pattern(PIECES).findall, lambda piece: encoded.append(piece) or [len(piece)])
+    list(encoder.encode(["a word, a word. a word", "a word!\na (word) word", "a word; a word"]))
+    assert encoded.count(" word") == 1 and len(encoded) == len(set(encoded))
+
+
 def test_byte_pairs_match_tiktoken(spark, corpus):
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as lines:
