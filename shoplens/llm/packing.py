@@ -9,6 +9,7 @@ its own without gaps.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,8 +33,8 @@ def document_points(texts: Iterable[str]) -> np.ndarray:
     directions = np.random.default_rng(11).standard_normal((BUCKETS, AXES))
     vectors = []
     for text in texts:
-        data = np.frombuffer(text.encode() + b"\0\0\0", np.uint8).astype(np.uint32)
-        runs = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
+        data = text.encode()
+        runs = np.ndarray(len(data), "<u4", data + b"\0\0\0", strides=1)  # one from each byte on
         vectors.append(np.bincount((runs * np.uint32(2654435761)) >> 24, minlength=BUCKETS))
     counts = np.array(vectors, float).reshape(-1, BUCKETS)
     lengths = np.linalg.norm(counts, axis=1, keepdims=True)
@@ -95,7 +96,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
             yield batch.assign(key=hilbert_keys(document_points(batch["text"]), BITS))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = json_encoder(tokenizer), np.array([end_id], "<u4")
+        encoder, end = json_encoder(tokenizer), array("I", [end_id]).tobytes()
         number = TaskContext.get().partitionId() << 40
         rest: list[tuple] = []
 
@@ -112,7 +113,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
             return pd.DataFrame(found, columns=names)
 
         for batch in batches:
-            ids = (np.append(np.frombuffer(x, "<u4"), end) for x in encoder.encode(batch["text"]))
+            ids = (np.frombuffer(x + end, "<u4") for x in encoder.encode(batch["text"]))
             pieces = rest + [(doc_id, 0, x, len(x)) for doc_id, x in zip(batch["doc_id"], ids)]
             total = sum(len(x[2]) for x in pieces)
             full = total // length
