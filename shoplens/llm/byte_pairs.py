@@ -41,45 +41,39 @@ class BytePairs:
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of the tokens that merging leaves of ``data``."""
-        n, ranks, none = len(data), self.ranks, self._none
+        n, rank_of, none = len(data), self.ranks.get, self._none
         size = 1 << (n - 1).bit_length()
         # A leaf holds rank * size + position, so the least leaf is the leftmost lowest pair.
         worst = none * size
         tree = [worst] * (2 * size)
         for i in range(n - 1):
-            rank = ranks.get(data[i : i + 2])
-            if rank is not None:
-                tree[size + i] = rank * size + i
+            tree[size + i] = rank_of(data[i : i + 2], none) * size + i
         for i in range(size - 1, 0, -1):
             a, b = tree[2 * i], tree[2 * i + 1]
             tree[i] = a if a < b else b
         after, before = list(range(1, n + 2)), list(range(-1, n))
-
-        def put(position: int, value: int) -> None:
-            i = size + position
-            tree[i] = value
-            while i > 1:
-                a, b = tree[i], tree[i ^ 1]
-                i >>= 1
-                tree[i] = a if a < b else b
-
-        def pair(position: int) -> int:
-            middle = after[position]
-            rank = ranks.get(data[position : after[middle]]) if middle < n else None
-            return worst if rank is None else rank * size + position
-
         while tree[1] < worst:
             left = tree[1] % size
             right = after[left]
-            after[left] = after[right]
-            before[after[right]] = left
-            put(right, worst)
-            put(left, pair(left))
-            if before[left] >= 0:
-                put(before[left], pair(before[left]))
+            end = after[left] = after[right]
+            before[end] = left
+            changed = [(right, worst), (left, rank_of(data[left : after[end]], none) * size + left if end < n else worst)]
+            first = before[left]
+            if first >= 0:
+                changed.append((first, rank_of(data[first:end], none) * size + first))
+            for position, value in changed:
+                i = size + position
+                while tree[i] != value:  # above a node that stays the same, all do
+                    tree[i] = value
+                    if i == 1:
+                        break
+                    other = tree[i ^ 1]
+                    if other < value:
+                        value = other
+                    i >>= 1
         ids, i = [], 0
         while i < n:
-            ids.append(ranks[data[i : after[i]]])
+            ids.append(self.ranks[data[i : after[i]]])
             i = after[i]
         return ids
 
