@@ -74,13 +74,12 @@ class _KnownIds(dict):
         pieces = self._split(chunk)
         if len(pieces) == 1:
             return self._keep(chunk, pieces[0])
-        ids = b"".join([self.get(piece) or self._keep(piece, piece) for piece in pieces])
-        if len(chunk) <= LONGEST:
-            self[chunk] = ids
-        return ids
+        return self._remember(chunk, b"".join([self.get(piece) or self._keep(piece, piece) for piece in pieces]))
 
     def _keep(self, chunk: str, piece: str) -> bytes:
-        ids = array("I", self._encode_piece(piece)).tobytes()
+        return self._remember(chunk, array("I", self._encode_piece(piece)).tobytes())
+
+    def _remember(self, chunk: str, ids: bytes) -> bytes:
         if len(chunk) <= LONGEST:
             if len(self) >= self._remembered:
                 self.clear()

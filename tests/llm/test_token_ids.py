@@ -51,6 +51,12 @@ def test_words_are_encoded_once_whatever_signs_stand_beside_them():
     assert encoded.count(" word") == 1 and len(encoded) == len(set(encoded))
 
 
+def test_chunks_of_known_words_are_forgotten_too():
+    encoder = Encoder(cut_before_blanks, settled_pattern(PIECES).findall, lambda piece: [len(piece)], remembered=10)
+    list(encoder.encode([" ".join("a" + "-a" * n for n in range(30))] * 2))
+    assert len(encoder._ids) <= 10
+
+
 def test_byte_pairs_match_tiktoken(spark, corpus):
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as lines:
