stream_registrations_by_month: keep the months in few state partitions

Symptom: The running counts per registration month took far more processor time than counting some 60 months needs.
Evidence: Every micro-batch ran one task per shuffle partition, and each loaded and saved its own state file and wrote its own output file, for a handful of months. On 1.7 million customers these tasks spent 27.7 s, of which 3.2 s was processor time.
Fix: This stream now runs in a session with a hundredth of the configured shuffle partitions (at least one). A checkpoint that was begun with more partitions keeps them and goes on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1242 -> 313 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1407 -> 413 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1005 -> 301 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -43,6 +43,22 @@ def build_session(master: str | None = None, app_name: str = "shoplens", **conf:
     return builder.getOrCreate()
 
 
+def session_for_few_groups(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` with a hundredth of its shuffle partitions, but at least one.
+
+    It is meant for streaming aggregates that have few groups however many rows arrive, so that
+    each input partition sends only a few rows. Adaptive execution doesn't coalesce the partitions
+    of a stream's state, and each costs a task, a state file and an output file per micro-batch.
+    Listeners added to ``spark.streams`` don't hear of streams in this session.
+    """
+    session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set(partitions, max(1, int(spark.conf.get(partitions)) // 100))
+    return session
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
