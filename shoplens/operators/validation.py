@@ -43,10 +43,21 @@ def width_violations(df: DataFrame, layout: Layout, id_column: str) -> DataFrame
     )
 
 
-def split_by_width(df: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, too-long rows), both with the input's columns unchanged."""
+def split_by_width(df: DataFrame, layout: Layout, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, too-long rows), both with the input's columns unchanged.
+
+    With ``folder``, a single pass over ``df`` stores them there, in ``too_long=false`` and
+    ``too_long=true``, and both are read from what is stored. A part without rows may have no folder.
+    """
     flag = row_too_long(layout)
-    return df.where(~flag), df.where(flag)
+    if not folder:
+        return df.where(~flag), df.where(flag)
+    if layout.widths:
+        df.withColumn(TOO_LONG, flag).write.partitionBy(TOO_LONG).parquet(folder)
+    else:  # no value can be too long, and a plain write is cheaper
+        df.write.parquet(f"{folder}/{TOO_LONG}=false")
+    stored = df.sparkSession.read.schema(layout.struct().add(TOO_LONG, "boolean")).parquet(folder)
+    return stored.where(~F.col(TOO_LONG)).drop(TOO_LONG), stored.where(TOO_LONG).drop(TOO_LONG)
 
 
 def width_counts(df: DataFrame, layout: Layout) -> tuple[int, int]:

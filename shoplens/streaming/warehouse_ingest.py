@@ -14,11 +14,11 @@ from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.operators.validation import split_by_width
+from shoplens.operators.validation import TOO_LONG, split_by_width
 from shoplens.schemas import RAW_LAYOUTS, WAREHOUSE_TABLES
 from shoplens.session import run_token
 from shoplens.sources.table_log import Entry, TableLog
@@ -35,11 +35,19 @@ def batch_writer(spark: SparkSession, root: str, raw_name: str) -> Callable[[Dat
     def write(rows: DataFrame, batch_id: int) -> None:
         if done is not None and batch_id <= done:
             return
+        # A setting of the stream's own session: tasks write valid and too-long rows side by side instead of sorting them.
+        rows.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)
+        folder, written = f"{root}/batches/{name}/{batch_id:012d}-{run_token()}", Observation()
+        valid, rejected = split_by_width(rows.observe(written, F.count(F.lit(1)).alias("rows")), layout, folder)
+        too_long = rejected.count()  # from the files' footers
         entries = []
-        for table, part in zip((name, f"{name}_quarantine"), split_by_width(rows, layout)):
-            path = f"{root}/tables/{table}/batches/{batch_id:012d}-{run_token()}"
-            part.write.parquet(path)
-            stored = spark.read.schema(layout.struct()).parquet(path).count()  # from the files' footers
+        for table, part, flag, stored in (
+            (name, valid, "false", written.get["rows"] - too_long),
+            (f"{name}_quarantine", rejected, "true", too_long),
+        ):
+            path = f"{folder}/{TOO_LONG}={flag}"
+            if not stored:
+                part.write.mode("append").parquet(path)  # a recorded folder must exist
             entries.append(Entry(table, path, batch_id=batch_id, row_count=stored))
         log.record(entries)
 

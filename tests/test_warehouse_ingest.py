@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shoplens.plans import loading, memory_reports
-from shoplens.schemas import CUSTOMERS
+from shoplens.schemas import CUSTOMERS, ORDER_ITEMS
 from shoplens.sources import raw
 from shoplens.sources.table_log import TableLog
 from shoplens.streaming import warehouse_ingest as ingest
@@ -56,6 +56,31 @@ def test_files_that_land_late_are_taken_in_until_a_stop_request(spark, odd_dir,
     assert not job.is_alive()
 
 
+@pytest.mark.parametrize("kept", ["true", "char_length(customer_segment) > 50", "char_length(customer_segment) < 9", "false"])
+def test_a_batch_is_read_once(spark, scratch, kept):
+    """Batches with both kinds of rows, only too-long ones, only valid ones, and none; the rows are made up for the test."""
+    values = [(None, "Basic"), (1, "Premium"), (1, "Premium"), (2, "x" * 500), (None, None), (None, "x" * 500)]
+    made = [tuple({"customer_id": i, "customer_segment": segment}.get(c) for c in CUSTOMERS.names) for i, segment in values]
+    read, session = spark.sparkContext.accumulator(0), spark.newSession()
+    rows = session.createDataFrame(made, CUSTOMERS.struct()).where(kept)
+    once = session.createDataFrame(rows.rdd.map(lambda row: read.add(1) or row), CUSTOMERS.struct())
+    ingest.batch_writer(spark, scratch, "customers")(once, 0)
+    assert read.value == rows.count()
+    log = TableLog(spark, scratch)
+    for part, name in zip(ingest.split_by_width(rows, CUSTOMERS), ("customers", "customers_quarantine")):
+        stored = log.read(name, CUSTOMERS.struct())
+        assert stored.columns == CUSTOMERS.names and sorted(map(str, stored.collect())) == sorted(map(str, part.collect()))
+        assert log.entries().where(F.col("table_name") == name).first().row_count == part.count()
+
+
+def test_order_lines_have_nothing_too_long(spark, odd_dir, scratch):
+    lines, session = raw.order_items(spark, odd_dir), spark.newSession()
+    for batch_id, condition in enumerate(("false", "true")):
+        rows = session.createDataFrame(lines.limit(5).collect(), ORDER_ITEMS.struct()).where(condition)
+        ingest.batch_writer(spark, scratch, "order_items")(rows, batch_id)
+    assert tuple(ingest.stored_counts(spark, scratch).where("table_name = 'order_items'").first()) == ("order_items", 5, 0)
+
+
 @pytest.mark.parametrize("recorded", [False, True])
 def test_a_failed_batch_is_stored_once(spark, odd_dir, scratch, monkeypatch, recorded):
     """The job fails between its writes and the record, or just after the record."""
